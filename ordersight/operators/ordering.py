@@ -9,9 +9,11 @@ over a whole table runs in a single partition, so instead:
 2. give each distinct value a coarse bucket that is a fixed, monotone function
    of the value, so equal values always share a bucket and buckets are ordered
    like their values;
-3. total each bucket: the bucket table has at most a few thousand rows per
-   group whatever the data size, so a running sum over it is cheap;
-4. finish with a running sum inside each bucket, partitioned by bucket.
+3. total each bucket, and each coarse bucket of consecutive buckets: the
+   coarse table has a few dozen rows per group whatever the data size, so a
+   running sum over it is cheap;
+4. finish with running sums inside each coarse bucket and inside each bucket,
+   partitioned by that bucket.
 
 The bucket is ``floor(ln|v| * BUCKETS_PER_E)`` with the sign kept, so each bucket
 spans about 1.6 % of magnitude and the whole double range fits in about 190,000
@@ -42,12 +44,23 @@ def value_bucket(value: Column) -> Column:
     return F.when(v > 0, magnitude).when(v < 0, -magnitude).otherwise(F.lit(0)).cast("long")
 
 
+def linear_bucket(width: int):
+    """A bucket function for dense whole numbers such as ids: ``floor(v / width)``."""
+
+    def bucket(value: Column) -> Column:
+        return F.floor(value / F.lit(width)).cast("long")
+
+    return bucket
+
+
 def value_counts_with_prefix(
     df: DataFrame,
     value: str,
     group_cols: Sequence[str] = (),
     *,
     with_sums: bool = False,
+    bucket=value_bucket,
+    fanout: int = BUCKETS_PER_E,
 ) -> DataFrame:
     """One row per group and distinct non-null value, with its place in the group's order.
 
@@ -55,48 +68,58 @@ def value_counts_with_prefix(
     ``below`` (rows of the group with a smaller value), ``group_rows``, and with
     ``with_sums`` also ``sum_below`` (sum of smaller values over rows) and
     ``group_sum``.  ``above`` is ``group_rows - below - n``.
+
+    Offsets are accumulated on two bucket levels: fine buckets from ``bucket``
+    and coarse buckets of ``fanout`` consecutive fine ones.  The single running
+    sum per group runs over coarse buckets only; every other running sum is
+    partitioned by a bucket and bounded by its width.  Use
+    :func:`linear_bucket` for dense whole numbers such as ids.
     """
     g = list(group_cols)
     counts = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.withColumn("_bucket", value_bucket(F.col(value)))
+    fine = bucket(F.col(value))
+    counts = counts.withColumn("_fine", fine).withColumn("_coarse", F.floor(F.col("_fine") / F.lit(fanout)).cast("long"))
     weighted = F.col(value) * F.col("n")
 
-    bucket_aggs = [F.sum("n").alias("_bucket_rows")]
-    if with_sums:
-        bucket_aggs.append(F.sum(weighted).alias("_bucket_sum"))
-    buckets = counts.groupBy(*g, "_bucket").agg(*bucket_aggs)
-
-    by_group = Window.partitionBy(*g) if g else Window.partitionBy()
-    earlier = by_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    bucket_cols = [
-        *g,
-        "_bucket",
-        F.coalesce(F.sum("_bucket_rows").over(earlier), F.lit(0)).alias("_rows_before_bucket"),
-        F.sum("_bucket_rows").over(by_group).alias("group_rows"),
-    ]
-    if with_sums:
-        bucket_cols += [
-            F.coalesce(F.sum("_bucket_sum").over(earlier), F.lit(0)).alias("_sum_before_bucket"),
-            F.sum("_bucket_sum").over(by_group).alias("group_sum"),
-        ]
-    bucket_offsets = buckets.select(*bucket_cols)
-    # Without groups the offsets table is bounded by the number of buckets, a
-    # fixed few thousand rows for money; with groups, adaptive execution sizes it.
+    def totals(df_in, keys, rows_col, sum_col):
+        aggs = [F.sum(rows_col).alias("_rows")]
+        if with_sums:
+            aggs.append(F.sum(sum_col).alias("_sum"))
+        return df_in.groupBy(*keys).agg(*aggs)
+
+    def offsets(table, part_keys, order_key, prefix, *, group_totals=False):
+        part = Window.partitionBy(*part_keys) if part_keys else Window.partitionBy()
+        earlier = part.orderBy(order_key).rowsBetween(Window.unboundedPreceding, -1)
+        cols = [F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias(f"{prefix}_rows_before")]
+        if with_sums:
+            cols.append(F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias(f"{prefix}_sum_before"))
+        if group_totals:
+            cols.append(F.sum("_rows").over(part).alias("group_rows"))
+            if with_sums:
+                cols.append(F.sum("_sum").over(part).alias("group_sum"))
+        return table.select(*table.columns, *cols)
+
+    fine_table = totals(counts, [*g, "_coarse", "_fine"], F.col("n"), weighted)
+    coarse_table = totals(fine_table, [*g, "_coarse"], F.col("_rows"), F.col("_sum") if with_sums else None)
+    coarse_offsets = offsets(coarse_table, g, "_coarse", "_c", group_totals=True).drop("_rows", "_sum")
+    # Without groups the coarse table is bounded by the bucket function's range
+    # (a few dozen rows for money); with groups, adaptive execution sizes it.
     if not g:
-        bucket_offsets = F.broadcast(bucket_offsets)
+        coarse_offsets = F.broadcast(coarse_offsets)
+    fine_offsets = offsets(fine_table, [*g, "_coarse"], "_fine", "_f").drop("_rows", "_sum").join(coarse_offsets, on=[*g, "_coarse"])
 
-    within = Window.partitionBy(*g, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    joined = counts.join(bucket_offsets, on=[*g, "_bucket"])
+    within = Window.partitionBy(*g, "_fine").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    joined = counts.join(fine_offsets, on=[*g, "_coarse", "_fine"])
     out_cols = [
         *g,
         value,
         "n",
-        (F.col("_rows_before_bucket") + F.coalesce(F.sum("n").over(within), F.lit(0))).alias("below"),
+        (F.col("_c_rows_before") + F.col("_f_rows_before") + F.coalesce(F.sum("n").over(within), F.lit(0))).alias("below"),
         "group_rows",
     ]
     if with_sums:
         out_cols += [
-            (F.col("_sum_before_bucket") + F.coalesce(F.sum(weighted).over(within), F.lit(0))).alias("sum_below"),
+            (F.col("_c_sum_before") + F.col("_f_sum_before") + F.coalesce(F.sum(weighted).over(within), F.lit(0))).alias("sum_below"),
             "group_sum",
         ]
     return joined.select(*out_cols)

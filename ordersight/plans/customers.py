@@ -21,6 +21,7 @@ from ordersight.functions import measures as M
 from ordersight.functions.dates import month_start, whole_months_between
 from ordersight.functions.rounding import cents, percent, round_money, rounded_units, units_to_double
 from ordersight.functions.sql_text import sql_cents, sql_money_mean, sql_percent
+from ordersight.operators.stage import materialize
 from ordersight.operators.ordering import (
     cut_off_values,
     exact_percentiles,
@@ -100,7 +101,7 @@ FROM t
 
 def customer_value_stats(orders: DataFrame) -> DataFrame:
     """Mean, interpolated median and highest customer lifetime value, half-even to cents."""
-    totals = customer_totals(orders).select("customer_id", "total_revenue")
+    totals = materialize(customer_totals(orders).select("customer_id", "total_revenue"))
     overall = totals.agg(F.sum("total_revenue").alias("_sum"), F.count(F.lit(1)).alias("_n"), F.max("total_revenue").alias("_max"))
     median = exact_percentiles(totals, "total_revenue", {"_median": 0.5}).select("_median")
     return overall.join(F.broadcast(median), how="left").select(
@@ -156,7 +157,7 @@ def _ranked_customers(totals: DataFrame) -> DataFrame:
 
 def customer_ltv_ranking(orders: DataFrame) -> DataFrame:
     """Lifetime value per customer with revenue rank, quartile and percent rank over all customers."""
-    ranked = _ranked_customers(customer_totals(orders))
+    ranked = _ranked_customers(materialize(customer_totals(orders)))
     return ranked.select(
         "customer_id",
         "total_orders",
@@ -192,7 +193,7 @@ def customer_pareto(orders: DataFrame, limit: int = 50) -> DataFrame:
     cumulative shares come from the revenue counts over all customers, so tied
     peers beyond the cut still count in the cumulative share.
     """
-    totals = customer_totals(orders).select("customer_id", "total_revenue")
+    totals = materialize(customer_totals(orders).select("customer_id", "total_revenue"))
     stats = value_counts_with_prefix(totals, "total_revenue", with_sums=True)
     top = totals.orderBy(F.desc("total_revenue"), "customer_id").limit(limit)
     joined = F.broadcast(top).join(stats, on="total_revenue")
@@ -293,7 +294,7 @@ FROM g ORDER BY revenue_quartile
 """
 
 
-def _band(value, cut_offs, labels, base):
+def _band(value, labels, base):
     expr = None
     for name, label in labels:
         test = value >= F.col(name)
@@ -303,10 +304,10 @@ def _band(value, cut_offs, labels, base):
 
 def spending_tiers(orders: DataFrame, high: float = 0.75, low: float = 0.25) -> DataFrame:
     """Label each customer High, Mid or Low by interpolated percentile cut-offs of total spent."""
-    totals = customer_totals(orders).select("customer_id", F.col("total_revenue").alias("total_spent"))
+    totals = materialize(customer_totals(orders).select("customer_id", F.col("total_revenue").alias("total_spent")))
     cuts = cut_off_values(totals, "total_spent", {"_high": high, "_low": low}).select("_high", "_low")
     banded = totals.crossJoin(F.broadcast(cuts))
-    tier = _band(F.col("total_spent"), cuts, [("_high", "High"), ("_low", "Mid")], "Low")
+    tier = _band(F.col("total_spent"), [("_high", "High"), ("_low", "Mid")], "Low")
     return banded.select("customer_id", "total_spent", tier.alias("tier"))
 
 
@@ -320,10 +321,10 @@ FROM c, p
 
 def customer_ltv_segments(orders: DataFrame) -> DataFrame:
     """Each customer's value measures with a band at the 90th, 75th and 50th revenue percentiles."""
-    totals = customer_totals(orders)
+    totals = materialize(customer_totals(orders))
     probs = {f"_p{i}": p for i, (_, p) in enumerate(LTV_BANDS)}
     cuts = cut_off_values(totals.select("total_revenue"), "total_revenue", probs).select(*probs)
-    band = _band(F.col("total_revenue"), cuts, [(f"_p{i}", label) for i, (label, _) in enumerate(LTV_BANDS)], LTV_BASE_BAND)
+    band = _band(F.col("total_revenue"), [(f"_p{i}", label) for i, (label, _) in enumerate(LTV_BANDS)], LTV_BASE_BAND)
     return (
         totals.crossJoin(F.broadcast(cuts))
         .select(
