@@ -9,49 +9,153 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersight.plans import revenue
+from ordersight.plans import customers, delivery, distribution, profile, revenue
 from ordersight.sources.tables import read_orders
 
 
 def monthly_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.monthly_revenue_trend(read_orders(spark, tables_dir))
 
-
 def weekday_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.weekday_pattern(read_orders(spark, tables_dir))
 
-
 def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.daily_sales(read_orders(spark, tables_dir))
 
-
 def daily_revenue_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.daily_revenue_stats(read_orders(spark, tables_dir))
 
-
 def monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.monthly_summary(read_orders(spark, tables_dir))
 
-
 def revenue_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.revenue_by_payment(read_orders(spark, tables_dir))
 
-
 def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.revenue_by_category(read_orders(spark, tables_dir))
 
-
 def date_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.date_coverage(read_orders(spark, tables_dir))
 
-
 def revenue_loss_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.revenue_loss_share(read_orders(spark, tables_dir))
 
-
 def monthly_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.monthly_category_revenue(read_orders(spark, tables_dir))
 
-
 def revenue_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.revenue_stats(read_orders(spark, tables_dir))
+
+def category_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery.category_performance(read_orders(spark, tables_dir))
+
+def payment_delivery_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery.payment_delivery_deviation(read_orders(spark, tables_dir))
+
+def payment_analysis_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery.payment_analysis_view(read_orders(spark, tables_dir))
+
+def delivery_failure_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery.delivery_failure_heatmap(read_orders(spark, tables_dir))
+
+def worst_failure_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery.worst_failure_months(read_orders(spark, tables_dir))
+
+def category_payment_failure_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery.category_payment_failure_matrix(read_orders(spark, tables_dir))
+
+def monthly_failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery.monthly_failure_rate(read_orders(spark, tables_dir))
+
+def delivery_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery.delivery_rate_by_category(read_orders(spark, tables_dir))
+
+def delivery_rate_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery.delivery_rate_by_payment(read_orders(spark, tables_dir))
+
+def delivery_status_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery.delivery_status_distribution(read_orders(spark, tables_dir))
+
+def revenue_by_delivery_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery.revenue_by_delivery_status(read_orders(spark, tables_dir))
+
+def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery.kpi_summary(read_orders(spark, tables_dir))
+
+def customer_spending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_spending(read_orders(spark, tables_dir))
+
+def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.top_customers(read_orders(spark, tables_dir))
+
+def customer_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_overview(read_orders(spark, tables_dir))
+
+def customer_value_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_value_stats(read_orders(spark, tables_dir))
+
+def customer_ltv_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_ltv_ranking(read_orders(spark, tables_dir))
+
+def customer_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_pareto(read_orders(spark, tables_dir))
+
+def top_customer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.top_customer_share(read_orders(spark, tables_dir))
+
+def ltv_quartile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.ltv_quartile_summary(read_orders(spark, tables_dir))
+
+def spending_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.spending_tiers(read_orders(spark, tables_dir))
+
+def customer_ltv_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_ltv_segments(read_orders(spark, tables_dir))
+
+def ltv_band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.ltv_band_summary(read_orders(spark, tables_dir))
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.cohort_retention(read_orders(spark, tables_dir))
+
+def order_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.order_preview(read_orders(spark, tables_dir))
+
+def deduplicate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.deduplicate_orders(read_orders(spark, tables_dir))
+
+def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.duplicate_rows(read_orders(spark, tables_dir))
+
+def missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.missing_values(read_orders(spark, tables_dir))
+
+def summary_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.summary_statistics(read_orders(spark, tables_dir))
+
+def payment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.payment_distribution(read_orders(spark, tables_dir))
+
+def category_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.category_distribution(read_orders(spark, tables_dir))
+
+def order_value_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distribution.order_value_bands(read_orders(spark, tables_dir))
+
+def order_value_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distribution.order_value_histogram(read_orders(spark, tables_dir))
+
+def order_value_boxplot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distribution.order_value_boxplot(read_orders(spark, tables_dir))
+
+def order_value_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distribution.order_value_outliers(read_orders(spark, tables_dir))
+
+def approx_order_value_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distribution.approx_order_value_percentiles(read_orders(spark, tables_dir))
+
+def approx_monthly_unique_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distribution.approx_monthly_unique_customers(read_orders(spark, tables_dir))
+
+def approx_order_value_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distribution.approx_order_value_bands(read_orders(spark, tables_dir))
