@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersight.plans import customers, delivery, distribution, profile, revenue
-from ordersight.sources.tables import read_orders
+from ordersight.operators.stage import job_dir
+from ordersight.sources import conform, load, validate
+from ordersight.sources.tables import read_orders, read_raw_rows
 
 
 def monthly_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,3 +161,35 @@ def approx_monthly_unique_customers(spark: SparkSession, tables_dir: str) -> Dat
 
 def approx_order_value_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distribution.approx_order_value_bands(read_orders(spark, tables_dir))
+
+
+def _checked_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validate.checked_rows(conform.conform_rows(read_raw_rows(spark, tables_dir), keep_text=True))
+
+
+def conform_order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conform.conform_rows(read_raw_rows(spark, tables_dir))
+
+
+def conformed_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conform.conformed_column_types(conform.conform_rows(read_raw_rows(spark, tables_dir)))
+
+
+def order_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validate.constraint_violations(conform.conform_rows(read_raw_rows(spark, tables_dir)))
+
+
+def quarantine_order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validate.quarantine(_checked_raw_rows(spark, tables_dir))
+
+
+def order_data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validate.quality_report(_checked_raw_rows(spark, tables_dir))
+
+
+def load_order_table(spark: SparkSession, tables_dir: str, table: str = "orders") -> DataFrame:
+    """Load the stored raw rows into the order table kept under the shared folder."""
+    root = job_dir(spark, "tables")
+    return load.load_orders(
+        spark, read_raw_rows(spark, tables_dir), table, f"{root}/{table}", f"{table}_quarantine", f"{root}/{table}_quarantine"
+    )

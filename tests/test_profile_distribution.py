@@ -120,5 +120,5 @@ def test_approx_bands_consistent_with_their_cut_offs(spark, request, which):
         if upper is not None:
             cond.append(f"order_value < {upper}")
         where = " AND ".join(cond) or "TRUE"
-        n, total = con.execute(f"SELECT count(*), sum(order_value) FROM read_parquet('{path}') WHERE {where}").fetchone()
+        n, total = con.execute(f"SELECT count(*), sum(order_value) FROM read_parquet('{path}') WHERE {where}").fetchall()[0]
         assert r.orders == n and r.total_revenue == total
