@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersight.plans import customers, delivery, distribution, profile, revenue
-from ordersight.operators.stage import job_dir
-from ordersight.sources import conform, load, validate
-from ordersight.sources.tables import read_orders, read_raw_rows
+from ordersight.operators.stage import job_dir, materialize, new_output_dir
+from ordersight.sources import conform, ingest, load, validate, workbooks
+from ordersight.sources.tables import read_orders, read_raw_rows, read_workbook_files
 
 
 def monthly_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,3 +193,15 @@ def load_order_table(spark: SparkSession, tables_dir: str, table: str = "orders"
     return load.load_orders(
         spark, read_raw_rows(spark, tables_dir), table, f"{root}/{table}", f"{table}_quarantine", f"{root}/{table}_quarantine"
     )
+
+
+def read_order_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text rows of every readable workbook; unreadable files are written beside the run's output."""
+    parsed = materialize(workbooks.parse_workbooks(read_workbook_files(spark, tables_dir)))
+    workbooks.unreadable_files(parsed).write.parquet(f"{new_output_dir(spark, 'read_order_workbooks')}/unreadable_files")
+    return workbooks.workbook_rows(parsed)
+
+
+def workbook_order_ingest(spark: SparkSession, tables_dir: str, table: str = "orders_from_workbooks") -> DataFrame:
+    """Ingest the stored workbook listing into the order table kept under the shared folder."""
+    return ingest.ingest_workbooks(spark, read_workbook_files(spark, tables_dir), table, f"{job_dir(spark, 'tables')}/{table}")
