@@ -13,6 +13,8 @@ from ordersight.plans import customers, delivery, distribution, profile, revenue
 from ordersight.operators.stage import job_dir, materialize, new_output_dir
 from ordersight.sources import conform, ingest, load, validate, workbooks
 from ordersight.sources.tables import read_orders, read_raw_rows, read_workbook_files
+from ordersight.streaming import aggregates as streams
+from ordersight.streaming.snapshots import source_key
 
 
 def monthly_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,3 +207,26 @@ def read_order_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def workbook_order_ingest(spark: SparkSession, tables_dir: str, table: str = "orders_from_workbooks") -> DataFrame:
     """Ingest the stored workbook listing into the order table kept under the shared folder."""
     return ingest.ingest_workbooks(spark, read_workbook_files(spark, tables_dir), table, f"{job_dir(spark, 'tables')}/{table}")
+
+
+def _order_stream_dirs(spark: SparkSession, job: str, tables_dir: str) -> tuple[str, str]:
+    root = job_dir(spark, f"streams/{job}/{source_key(tables_dir)}")
+    return f"{root}/state", f"{root}/snapshots"
+
+
+def revenue_trend_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue kept current over the stored order table read as a file stream."""
+    state, out = _order_stream_dirs(spark, "revenue_trend", tables_dir)
+    return streams.keep_monthly_revenue(streams.order_stream(spark, tables_dir, file_pattern="shop_orders.parquet"), state, out)
+
+
+def kpi_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline measures kept current over the stored order table read as a file stream."""
+    state, out = _order_stream_dirs(spark, "kpi_summary", tables_dir)
+    return streams.keep_kpi_summary(streams.order_stream(spark, tables_dir, file_pattern="shop_orders.parquet"), state, out)
+
+
+def delivery_failure_heatmap_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The failure heatmap kept current over the stored order table read as a file stream."""
+    state, out = _order_stream_dirs(spark, "failure_heatmap", tables_dir)
+    return streams.keep_failure_heatmap(streams.order_stream(spark, tables_dir, file_pattern="shop_orders.parquet"), state, out)

@@ -60,6 +60,12 @@ FROM w ORDER BY month
 """
 
 
+MONTHLY_REVENUE_SQL = """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, CAST(sum(order_value) AS DECIMAL(20,2)) AS revenue, count(*) AS orders
+FROM shop_orders GROUP BY 1 ORDER BY 1
+"""
+
+
 def weekday_pattern(orders: DataFrame) -> DataFrame:
     """Orders, revenue and delivery rate per weekday, Sunday (0) first, with share of all orders."""
     days = orders.groupBy(

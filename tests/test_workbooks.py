@@ -77,3 +77,44 @@ def test_stored_workbooks_parse(spark, sf_dir):
     assert rows.count() > 0
     assert rows.groupBy("source_file", "row_number").count().where("count > 1").count() == 0
     assert workbooks.unreadable_files(parsed).count() >= 1
+
+
+def test_stream_ingest_equals_batch_and_resumes(spark, tmp_path):
+    import os
+    import time
+
+    from ordersight.streaming import ingest as SI
+
+    def wb(rows):
+        return workbook_bytes(HEADER, rows)
+
+    # Made-up exports: order 1 lands again later with a changed flag.
+    files = [
+        ("e1.xlsx", wb([["1", "7", "2024-01-01", "Garden", "10.00", "Card", "0"], ["2", "7", "2024-01-02", "Audio", "5.00", "Card", "1"]])),
+        ("e2.xlsx", wb([["3", "8", "2024-01-03", "Garden", "1.00", "Card", "1"]])),
+        ("e3.xlsx", b"not a workbook"),
+        ("e4.xlsx", wb([["1", "7", "2024-01-01", "Garden", "10.00", "Card", "1"], ["4", "9", "2024-01-04", "Garden", "2.00", "UPI", "2"]])),
+    ]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    name = f"ws_{uuid.uuid4().hex[:8]}"
+    loc, state = str(tmp_path / name), str(tmp_path / "state")
+    for i, (fname, data) in enumerate(files[:2]):
+        (landing / fname).write_bytes(data)
+        os.utime(landing / fname, (1_700_000_000 + i, 1_700_000_000 + i))
+    first = SI.keep_order_table(SI.workbook_stream(spark, str(landing), max_files_per_trigger=1), name, loc, state)
+    assert sorted(r.order_id for r in first.collect()) == [1, 2, 3]
+    for i, (fname, data) in enumerate(files[2:]):
+        (landing / fname).write_bytes(data)
+        os.utime(landing / fname, (1_700_000_100 + i, 1_700_000_100 + i))
+    final = SI.keep_order_table(SI.workbook_stream(spark, str(landing), max_files_per_trigger=1), name, loc, state)
+    assert sorted(r.order_id for r in final.collect()) == [2, 3]
+    batch_name = f"wbb_{uuid.uuid4().hex[:8]}"
+    batch = ingest.ingest_workbooks(spark, listing(spark, [(str(landing / f), d) for f, d in files]), batch_name, str(tmp_path / batch_name))
+    assert sorted(tuple(r) for r in final.collect()) == sorted(tuple(r) for r in batch.collect())
+    q = sorted((os.path.basename(r.source_file), r.row_number, tuple(r.failed_rules)) for r in spark.table(f"{name}_quarantine").collect())
+    assert q == [("e1.xlsx", 2, ("order_id_conflict",)), ("e4.xlsx", 2, ("order_id_conflict",)), ("e4.xlsx", 3, ("delivered_in_0_1",))]
+    assert [os.path.basename(r.path) for r in spark.table(f"{name}_unreadable").collect()] == ["e3.xlsx"]
+    assert SI.landed_file_count(spark, loc).first().files == 4
+    rerun = SI.keep_order_table(SI.workbook_stream(spark, str(landing)), name, loc, state)
+    assert sorted(tuple(r) for r in rerun.collect()) == sorted(tuple(r) for r in batch.collect())
