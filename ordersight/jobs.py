@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersight.plans import customers, delivery, distribution, profile, revenue
+from ordersight.plans import customers, delivery, distribution, profile, revenue, views
 from ordersight.operators.stage import job_dir, materialize, new_output_dir
-from ordersight.sources import conform, ingest, load, validate, workbooks
-from ordersight.sources.tables import read_orders, read_raw_rows, read_workbook_files
+from ordersight.sources import conform, ingest, jdbc, layout, load, validate, workbooks
+from ordersight.sources.tables import read_orders, read_raw_rows, read_workbook_files, register_order_table
 from ordersight.streaming import aggregates as streams
 from ordersight.streaming.snapshots import source_key
 
@@ -230,3 +230,22 @@ def delivery_failure_heatmap_stream(spark: SparkSession, tables_dir: str) -> Dat
     """The failure heatmap kept current over the stored order table read as a file stream."""
     state, out = _order_stream_dirs(spark, "failure_heatmap", tables_dir)
     return streams.keep_failure_heatmap(streams.order_stream(spark, tables_dir, file_pattern="shop_orders.parquet"), state, out)
+
+
+def write_orders_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the stored orders as month folders under a fresh run folder; rows and files per month."""
+    path = f"{new_output_dir(spark, 'write_orders_by_month')}/orders"
+    layout.write_by_month(read_orders(spark, tables_dir), path)
+    return layout.month_file_summary(spark, path)
+
+
+def order_table_jdbc_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the stored orders into an in-process Derby database and scan them back in id ranges."""
+    url = "jdbc:derby:memory:ordersight;create=true"
+    return jdbc.round_trip(read_orders(spark, tables_dir), url, "ORDERS_COPY", {"driver": jdbc.EMBEDDED_DERBY_DRIVER})
+
+
+def publish_dashboard_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the dashboard views over the stored orders and export them as CSV under a fresh run folder."""
+    table = f"shop_orders_{source_key(tables_dir)}"
+    return views.publish_dashboard_views(register_order_table(spark, table, tables_dir), new_output_dir(spark, "publish_dashboard_views"))

@@ -319,9 +319,16 @@ FROM c, p
 """
 
 
-def customer_ltv_segments(orders: DataFrame) -> DataFrame:
-    """Each customer's value measures with a band at the 90th, 75th and 50th revenue percentiles."""
-    totals = materialize(customer_totals(orders))
+def customer_ltv_segments(orders: DataFrame, reuse_totals: bool = True) -> DataFrame:
+    """Each customer's value measures with a band at the 90th, 75th and 50th revenue percentiles.
+
+    With ``reuse_totals`` the per-customer totals are checkpointed once for the
+    two passes; without it the result stays a lazy plan over ``orders``, as a
+    view that must read the current table needs.
+    """
+    totals = customer_totals(orders)
+    if reuse_totals:
+        totals = materialize(totals)
     probs = {f"_p{i}": p for i, (_, p) in enumerate(LTV_BANDS)}
     cuts = cut_off_values(totals.select("total_revenue"), "total_revenue", probs).select(*probs)
     band = _band(F.col("total_revenue"), [(f"_p{i}", label) for i, (label, _) in enumerate(LTV_BANDS)], LTV_BASE_BAND)

@@ -81,3 +81,12 @@ def read_workbook_files(spark: SparkSession, tables_dir: str, name: str = "order
 def conform_to_order_schema(df: DataFrame) -> DataFrame:
     """Select the seven order columns in declared order and types."""
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in ORDER_SCHEMA.fields])
+
+
+def register_order_table(spark: SparkSession, name: str, tables_dir: str, file_name: str = "shop_orders.parquet") -> DataFrame:
+    """Expose a stored order file as an external catalog table, so views over it see later loads."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ORDER_SCHEMA.fields)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet OPTIONS (path '{tables_dir}', pathGlobFilter '{file_name}')"
+    )
+    return spark.table(name)
