@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersight.plans import customers, delivery, distribution, profile, revenue, views
+from ordersight.plans import customers, delivery, distribution, model, profile, revenue, views
 from ordersight.operators.stage import job_dir, materialize, new_output_dir
 from ordersight.sources import conform, ingest, jdbc, layout, load, validate, workbooks
 from ordersight.sources.tables import read_orders, read_raw_rows, read_workbook_files, register_order_table
@@ -249,3 +249,14 @@ def publish_dashboard_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the dashboard views over the stored orders and export them as CSV under a fresh run folder."""
     table = f"shop_orders_{source_key(tables_dir)}"
     return views.publish_dashboard_views(register_order_table(spark, table, tables_dir), new_output_dir(spark, "publish_dashboard_views"))
+
+
+def delivery_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the failure model on the stored orders and score every stored row."""
+    return model.delivery_failure_model(read_orders(spark, tables_dir))
+
+
+def delivery_failure_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the failure model on the stored orders and report each trait's weight and odds ratio."""
+    orders = read_orders(spark, tables_dir)
+    return model.failure_drivers(model.fit_failure_model(orders), orders)
