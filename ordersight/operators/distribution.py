@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.functions.rounding import cents, whole
-from ordersight.operators.ordering import cut_off_values, exact_percentiles
+from ordersight.operators.ordering import cut_off_values, exact_percentiles, value_counts_with_prefix
 
 
 def band_label(value: Column, bands: Sequence[tuple[str, str]], base: str) -> Column:
@@ -26,10 +26,26 @@ def band_label(value: Column, bands: Sequence[tuple[str, str]], base: str) -> Co
     return expr.otherwise(F.lit(base))
 
 
-def label_by_percentiles(df: DataFrame, value: str, bands: Sequence[tuple[str, float]], base: str, out: str = "band") -> DataFrame:
-    """Label each row with the first band whose exact percentile its value reaches."""
+def value_histogram(df: DataFrame, value: str, group_cols: Sequence[str] = (), **sums: Column) -> DataFrame:
+    """Rows per group and distinct value (``_n``), plus named aggregates of those rows.
+
+    Most order values repeat, so the histogram is far smaller than the rows;
+    percentile cut-offs and per-band measures can both be read from it, and the
+    rows are scanned once.
+    """
+    return df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_n"), *[agg.alias(name) for name, agg in sums.items()])
+
+
+def label_by_percentiles(
+    df: DataFrame, value: str, bands: Sequence[tuple[str, float]], base: str, out: str = "band", count_col: str | None = None
+) -> DataFrame:
+    """Label each row with the first band whose exact percentile its value reaches.
+
+    With ``count_col`` the rows are a histogram and each stands for that many rows.
+    """
     names = {f"_cut{i}": p for i, (_, p) in enumerate(bands)}
-    cuts = cut_off_values(df.select(value), value, names).select(*names)
+    stats = value_counts_with_prefix(df, value, count_col=count_col)
+    cuts = cut_off_values(df, value, names, stats=stats).select(*names)
     labelled = df.crossJoin(F.broadcast(cuts))
     label = band_label(F.col(value), [(lbl, f"_cut{i}") for i, (lbl, _) in enumerate(bands)], base)
     return labelled.withColumn(out, label).drop(*names)
@@ -68,9 +84,10 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
     )
 
 
-def box_fences(df: DataFrame, value: str, group_cols: Sequence[str]) -> DataFrame:
+def box_fences(df: DataFrame, value: str, group_cols: Sequence[str], count_col: str | None = None) -> DataFrame:
     """Exact quartiles and the 1.5 × IQR fences of ``value`` per group."""
-    quart = exact_percentiles(df, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, group_cols)
+    stats = value_counts_with_prefix(df, value, group_cols, count_col=count_col)
+    quart = exact_percentiles(df, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, group_cols, stats=stats)
     iqr = F.col("q3") - F.col("q1")
     return quart.select(
         *group_cols, "q1", "median", "q3", (F.col("q1") - F.lit(1.5) * iqr).alias("low_fence"), (F.col("q3") + F.lit(1.5) * iqr).alias("high_fence")
@@ -81,19 +98,21 @@ def box_statistics(df: DataFrame, value: str, group_cols: Sequence[str]) -> Data
     """Quartiles, whiskers and outlier counts per group, as a box plot draws them.
 
     Whiskers are the most extreme observed values within the fences, never
-    inside the box.
+    inside the box.  Quartiles, whiskers and outliers all come from one
+    histogram per group, so the rows are scanned once.
     """
-    fences = box_fences(df, value, group_cols)
+    hist = value_histogram(df, value, group_cols)
+    fences = box_fences(hist, value, group_cols, count_col="_n")
     v = F.col(value)
     inside_low = v >= F.col("low_fence")
     inside_high = v <= F.col("high_fence")
-    stats = df.join(fences, on=list(group_cols)).groupBy(*group_cols).agg(
+    stats = hist.join(fences, on=list(group_cols)).groupBy(*group_cols).agg(
         F.first("q1").alias("q1"),
         F.first("median").alias("median"),
         F.first("q3").alias("q3"),
         F.min(F.when(inside_low, v)).alias("_wl"),
         F.max(F.when(inside_high, v)).alias("_wh"),
-        F.count_if(~inside_low | ~inside_high).alias("outliers"),
+        F.coalesce(F.sum(F.when(~inside_low | ~inside_high, F.col("_n"))), F.lit(0)).cast("long").alias("outliers"),
     )
     return stats.select(
         *group_cols,
@@ -108,6 +127,6 @@ def box_statistics(df: DataFrame, value: str, group_cols: Sequence[str]) -> Data
 
 def box_outliers(df: DataFrame, value: str, group_cols: Sequence[str]) -> DataFrame:
     """The rows of ``df`` whose value lies strictly outside their group's fences."""
-    fences = box_fences(df, value, group_cols).select(*group_cols, "low_fence", "high_fence")
+    fences = box_fences(value_histogram(df, value, group_cols), value, group_cols, count_col="_n").select(*group_cols, "low_fence", "high_fence")
     v = F.col(value)
     return df.join(fences, on=list(group_cols)).where((v < F.col("low_fence")) | (v > F.col("high_fence"))).select(*df.columns)

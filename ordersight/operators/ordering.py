@@ -61,6 +61,7 @@ def value_counts_with_prefix(
     with_sums: bool = False,
     bucket=value_bucket,
     fanout: int = BUCKETS_PER_E,
+    count_col: str | None = None,
 ) -> DataFrame:
     """One row per group and distinct non-null value, with its place in the group's order.
 
@@ -74,9 +75,14 @@ def value_counts_with_prefix(
     sum per group runs over coarse buckets only; every other running sum is
     partitioned by a bucket and bounded by its width.  Use
     :func:`linear_bucket` for dense whole numbers such as ids.
+
+    With ``count_col`` the input is already a histogram: each row stands for
+    that many rows of its value (the re-grouping is then free when the
+    histogram is partitioned by the same keys).
     """
     g = list(group_cols)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count(F.lit(1)).alias("n"))
+    rows = F.sum(count_col).cast("long") if count_col else F.count(F.lit(1))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(rows.alias("n"))
     fine = bucket(F.col(value))
     counts = counts.withColumn("_fine", fine).withColumn("_coarse", F.floor(F.col("_fine") / F.lit(fanout)).cast("long"))
     weighted = F.col(value) * F.col("n")

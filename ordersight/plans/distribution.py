@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordersight.functions import measures as M
 from ordersight.functions.dates import year_month
 from ordersight.functions.sql_text import sql_cents, sql_money_mean, sql_percent
-from ordersight.operators.distribution import band_label, box_outliers, box_statistics, equal_width_histogram, label_by_percentiles
+from ordersight.operators.distribution import band_label, box_outliers, box_statistics, equal_width_histogram, label_by_percentiles, value_histogram
 from ordersight.operators.sketches import approx_distinct_by, approx_percentiles
 
 # Order value bands, highest first, with the percentile each starts at; the
@@ -29,6 +29,10 @@ def _band_measures(banded: DataFrame, extra=()) -> DataFrame:
     bands = banded.groupBy("value_band", *extra).agg(
         M.orders().alias("orders"), M.revenue().alias("total_revenue"), M.delivered_orders().alias("_d")
     )
+    return _finish_bands(bands, extra)
+
+
+def _finish_bands(bands: DataFrame, extra=()) -> DataFrame:
     return bands.select(
         "value_band",
         *extra,
@@ -41,9 +45,17 @@ def _band_measures(banded: DataFrame, extra=()) -> DataFrame:
 
 
 def order_value_bands(orders: DataFrame) -> DataFrame:
-    """Orders banded at the exact 25th, 50th, 75th and 90th value percentiles, with band measures."""
-    banded = label_by_percentiles(orders, "order_value", ORDER_VALUE_BANDS, ORDER_VALUE_BASE_BAND, out="value_band")
-    return _band_measures(banded)
+    """Orders banded at the exact 25th, 50th, 75th and 90th value percentiles, with band measures.
+
+    Cut-offs and measures come from one histogram of order values (rows and
+    delivered rows per value), so the orders are scanned once.
+    """
+    hist = value_histogram(orders, "order_value", _d=M.delivered_orders())
+    banded = label_by_percentiles(hist, "order_value", ORDER_VALUE_BANDS, ORDER_VALUE_BASE_BAND, out="value_band", count_col="_n")
+    bands = banded.groupBy("value_band").agg(
+        F.sum("_n").alias("orders"), F.sum(F.col("order_value") * F.col("_n")).cast("decimal(20,2)").alias("total_revenue"), F.sum("_d").alias("_d")
+    )
+    return _finish_bands(bands)
 
 
 ORDER_VALUE_BANDS_SQL = f"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ordersight.functions import measures as M
 from ordersight.functions.sql_text import sql_percent
+from ordersight.operators.distribution import value_histogram
 from ordersight.operators.ordering import exact_percentiles, linear_bucket, value_counts_with_prefix
 from ordersight.sources.tables import ORDER_COLUMNS
 
@@ -81,30 +82,40 @@ def summary_statistics(orders: DataFrame) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max of each numeric column.
 
     ``order_date`` is described as days since 1970-01-01, with a null std.
-    The quartiles are exact: ids go through linear buckets, values and days
-    through magnitude buckets.
+    All measures come from one histogram per column (rows per distinct value),
+    so the table is scanned once; the quartiles are exact, with ids going
+    through linear buckets and values and days through magnitude buckets.
     """
     long_form = orders.select(
         F.inline(F.array(*[F.struct(F.lit(name).alias("column_name"), _described(name).cast("decimal(22,2)").alias("v")) for name in _DESCRIBED]))
     )
-    basics = long_form.groupBy("column_name").agg(
-        F.count("v").alias("count"),
-        (F.sum("v").cast("double") / F.count("v")).alias("mean"),
-        F.stddev_samp(F.col("v").cast("double")).alias("std"),
-        F.min("v").cast("double").alias("min"),
-        F.max("v").cast("double").alias("max"),
+    hist = value_histogram(long_form.where(F.col("v").isNotNull()), "v", ["column_name"])
+    weighted = F.col("v") * F.col("_n")
+    sums = hist.groupBy("column_name").agg(
+        F.sum("_n").alias("count"), F.sum(weighted).alias("_sum"), F.min("v").cast("double").alias("min"), F.max("v").cast("double").alias("max")
+    )
+    sums = sums.withColumn("mean", F.col("_sum").cast("double") / F.col("count"))
+    spread = (
+        hist.join(F.broadcast(sums.select("column_name", "mean")), on="column_name")
+        .groupBy("column_name")
+        .agg(F.sum(F.col("_n") * F.pow(F.col("v").cast("double") - F.col("mean"), 2)).alias("_ss"))
     )
     probs = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-    ids = long_form.where(F.col("column_name").isin("order_id", "customer_id"))
-    others = long_form.where(~F.col("column_name").isin("order_id", "customer_id"))
-    id_stats = value_counts_with_prefix(ids, "v", ["column_name"], bucket=linear_bucket(_ID_BUCKET_WIDTH), fanout=_ID_BUCKET_WIDTH)
-    quartiles = exact_percentiles(ids, "v", probs, ["column_name"], stats=id_stats).unionByName(exact_percentiles(others, "v", probs, ["column_name"]))
-    joined = basics.join(quartiles, on="column_name", how="left")
+    is_id = F.col("column_name").isin("order_id", "customer_id")
+    ids, others = hist.where(is_id), hist.where(~is_id)
+    id_stats = value_counts_with_prefix(ids, "v", ["column_name"], bucket=linear_bucket(_ID_BUCKET_WIDTH), fanout=_ID_BUCKET_WIDTH, count_col="_n")
+    other_stats = value_counts_with_prefix(others, "v", ["column_name"], count_col="_n")
+    quartiles = exact_percentiles(ids, "v", probs, ["column_name"], stats=id_stats).unionByName(
+        exact_percentiles(others, "v", probs, ["column_name"], stats=other_stats)
+    )
+    names = orders.sparkSession.createDataFrame([(n,) for n in _DESCRIBED], "column_name string")
+    joined = names.join(sums, on="column_name", how="left").join(spread, on="column_name", how="left").join(quartiles, on="column_name", how="left")
+    std = F.when((F.col("column_name") != "order_date") & (F.col("count") > 1), F.sqrt(F.col("_ss") / (F.col("count") - 1)))
     return joined.select(
         "column_name",
-        "count",
+        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
         "mean",
-        F.when(F.col("column_name") == "order_date", F.lit(None).cast("double")).otherwise(F.col("std")).alias("std"),
+        std.alias("std"),
         "min",
         *[F.col(p).cast("double").alias(p) for p in ("p25", "p50", "p75")],
         "max",

@@ -4,8 +4,10 @@ The declared table had indexes on date, customer, category and the delivery
 flag.  On files the same lookups become partition pruning and row-group
 skipping: one sub-folder per order month, and inside each file rows sorted by
 date and then customer, so Parquet min/max statistics on those columns are
-tight.  Rows are range-partitioned on the full sort key (order id last), so
-a heavy customer or a busy day is split over several tasks and files.
+tight.  Rows are range-partitioned on the full sort key, with the order id
+and then each row's position in the input last, so a heavy customer, a busy
+day or a large group of identical repeated rows is split over several tasks
+and files.
 """
 
 from __future__ import annotations
@@ -27,11 +29,12 @@ LAYOUT_SCHEMA = T.StructType(ORDER_SCHEMA.fields + [T.StructField(MONTH_COLUMN,
 
 def write_by_month(orders: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write ``orders`` under ``path`` as ``order_month=YYYY-MM-01`` folders of sorted files."""
-    keyed = orders.withColumn(MONTH_COLUMN, month_start(F.col("order_date")))
-    keys = [MONTH_COLUMN, *SORT_KEYS, "order_id"]
+    keyed = orders.withColumn(MONTH_COLUMN, month_start(F.col("order_date"))).withColumn("_row", F.monotonically_increasing_id())
+    keys = [MONTH_COLUMN, *SORT_KEYS, "order_id", "_row"]
     spread = keyed.repartitionByRange(partitions, *keys) if partitions else keyed.repartitionByRange(*keys)
     (
         spread.sortWithinPartitions(*keys)
+        .drop("_row")
         .write.partitionBy(MONTH_COLUMN)
         .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         .parquet(path)

@@ -92,3 +92,14 @@ def test_stored_file_as_catalog_table(spark, small_dir):
     t = register_order_table(spark, f"shop_{uuid.uuid4().hex[:8]}", small_dir)
     assert t.count() == read_orders(spark, small_dir).count()
     assert [f.name for f in t.schema.fields] == list(ORDER_COLUMNS)
+
+
+def test_copies_of_one_row_are_split_over_files(spark, tmp_path):
+    one = orders_of(spark, [dict(order_id=1)])
+    many = one
+    for _ in range(10):
+        many = many.unionByName(many)
+    path = str(tmp_path / "copies")
+    layout.write_by_month(many.repartition(4), path, partitions=4)
+    summary = layout.month_file_summary(spark, path).first()
+    assert summary.rows == 1024 and summary.files >= 2
