@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments used by the reference SQL kept beside each analysis.
+"""DuckDB SQL fragments for the expected-result SQL kept beside each analysis.
 
-The reference SQL states what an analysis returns in plain set-based SQL, and
+That SQL states what an analysis returns in plain set-based SQL, and
 the tests compare every analysis with it.  DuckDB divides decimals into
 doubles, so the exact rounding rules are spelled with integer arithmetic here,
 mirroring :mod:`ordersight.functions.rounding`.

@@ -256,7 +256,11 @@ def delivery_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.delivery_failure_model(read_orders(spark, tables_dir))
 
 
-def delivery_failure_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def delivery_failure_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the failure model on the stored orders and report each trait's weight and odds ratio."""
     orders = read_orders(spark, tables_dir)
-    return model.failure_drivers(model.fit_failure_model(orders), orders)
+    return model.failure_factors(model.fit_failure_model(orders), orders)
+
+
+def repeat_purchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.repeat_purchase_rate(read_orders(spark, tables_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.functions.rounding import cents, whole
-from ordersight.operators.ordering import cut_off_values, exact_percentiles, value_counts_with_prefix
+from ordersight.operators.ordering import cut_off_values, exact_percentiles
 
 
 def band_label(value: Column, bands: Sequence[tuple[str, str]], base: str) -> Column:
@@ -44,8 +44,7 @@ def label_by_percentiles(
     With ``count_col`` the rows are a histogram and each stands for that many rows.
     """
     names = {f"_cut{i}": p for i, (_, p) in enumerate(bands)}
-    stats = value_counts_with_prefix(df, value, count_col=count_col)
-    cuts = cut_off_values(df, value, names, stats=stats).select(*names)
+    cuts = cut_off_values(df, value, names, count_col=count_col).select(*names)
     labelled = df.crossJoin(F.broadcast(cuts))
     label = band_label(F.col(value), [(lbl, f"_cut{i}") for i, (lbl, _) in enumerate(bands)], base)
     return labelled.withColumn(out, label).drop(*names)
@@ -86,8 +85,7 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
 
 def box_fences(df: DataFrame, value: str, group_cols: Sequence[str], count_col: str | None = None) -> DataFrame:
     """Exact quartiles and the 1.5 × IQR fences of ``value`` per group."""
-    stats = value_counts_with_prefix(df, value, group_cols, count_col=count_col)
-    quart = exact_percentiles(df, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, group_cols, stats=stats)
+    quart = exact_percentiles(df, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, group_cols, count_col=count_col)
     iqr = F.col("q3") - F.col("q1")
     return quart.select(
         *group_cols, "q1", "median", "q3", (F.col("q1") - F.lit(1.5) * iqr).alias("low_fence"), (F.col("q3") + F.lit(1.5) * iqr).alias("high_fence")

@@ -15,6 +15,10 @@ over a whole table runs in a single partition, so instead:
 4. finish with running sums inside each coarse bucket and inside each bucket,
    partitioned by that bucket.
 
+Percentiles need only a few positions, not every value's place: for them
+:func:`select_positions` uses the bucket totals to find the bucket holding
+each target position and orders only the rows of those buckets.
+
 The bucket is ``floor(ln|v| * BUCKETS_PER_E)`` with the sign kept, so each bucket
 spans about 1.6 % of magnitude and the whole double range fits in about 190,000
 buckets (a few thousand for money).  Being a pure function of the value, the
@@ -144,9 +148,10 @@ def _position(p: float, rows: Column) -> Column:
 def values_at_positions(stats: DataFrame, value: str, positions: dict[str, Column], group_cols: Sequence[str] = ()) -> DataFrame:
     """Pick, per group, the sorted value at each named zero-based position.
 
-    ``positions`` maps an output column name to a whole-number expression over
-    ``group_rows``.  Only rows covering one of the positions survive the filter,
-    so the result has one row per group.
+    ``stats`` holds per-value ``n``, ``below`` and ``group_rows`` (as from
+    :func:`value_counts_with_prefix`); ``positions`` maps an output column name
+    to a whole-number expression over ``group_rows``.  Only rows covering one
+    of the positions survive the filter, so the result has one row per group.
     """
     g = list(group_cols)
     names = list(positions)
@@ -163,13 +168,72 @@ def values_at_positions(stats: DataFrame, value: str, positions: dict[str, Colum
     )
 
 
+def select_positions(
+    df: DataFrame,
+    value: str,
+    positions: dict[str, Column],
+    group_cols: Sequence[str] = (),
+    *,
+    count_col: str | None = None,
+    bucket=value_bucket,
+    fanout: int = BUCKETS_PER_E,
+) -> DataFrame:
+    """The sorted value at each named position, opening only the buckets that hold one.
+
+    Bucket totals (coarse, then fine) locate the fine bucket of every target
+    position; only rows of those few buckets are then ordered.  The work over
+    all distinct values is two aggregations and a filter, with no join or
+    window over them.  Arguments as for :func:`value_counts_with_prefix` and
+    :func:`values_at_positions`.
+    """
+    g = list(group_cols)
+    rows = F.sum(count_col).cast("long") if count_col else F.count(F.lit(1))
+    counts = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*g, value)
+        .agg(rows.alias("n"))
+        .withColumn("_fine", bucket(F.col(value)))
+        .withColumn("_coarse", F.floor(F.col("_fine") / F.lit(fanout)).cast("long"))
+    )
+    fine_table = counts.groupBy(*g, "_coarse", "_fine").agg(F.sum("n").alias("_rows"))
+    coarse_table = fine_table.groupBy(*g, "_coarse").agg(F.sum("_rows").alias("_crows"))
+    part = Window.partitionBy(*g) if g else Window.partitionBy()
+    coarse_off = coarse_table.select(
+        *g,
+        "_coarse",
+        F.coalesce(F.sum("_crows").over(part.orderBy("_coarse").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_c_before"),
+        F.sum("_crows").over(part).alias("group_rows"),
+    )
+    in_coarse = Window.partitionBy(*g, "_coarse").orderBy("_fine").rowsBetween(Window.unboundedPreceding, -1)
+    fine_off = fine_table.join(coarse_off, on=[*g, "_coarse"]).select(
+        *g, "_fine", "_rows", "group_rows", (F.col("_c_before") + F.coalesce(F.sum("_rows").over(in_coarse), F.lit(0))).alias("_f_before")
+    )
+    names = list(positions)
+    targets = F.array(*[F.struct(F.lit(i).alias("i"), positions[name].cast("long").alias("pos")) for i, name in enumerate(names)])
+    wanted = fine_off.select(
+        *g,
+        "_fine",
+        "_f_before",
+        "group_rows",
+        F.size(F.filter(targets, lambda t: (t["pos"] >= F.col("_f_before")) & (t["pos"] < F.col("_f_before") + F.col("_rows")))).alias("_hits"),
+    ).where(F.col("_hits") > 0).drop("_hits")
+    # At most (groups x positions) buckets are wanted.
+    wanted = F.broadcast(wanted) if not g else wanted
+    inside = counts.join(wanted, on=[*g, "_fine"])
+    within = Window.partitionBy(*g, "_fine").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    stats = inside.select(*g, value, "n", "group_rows", (F.col("_f_before") + F.coalesce(F.sum("n").over(within), F.lit(0))).alias("below"))
+    return values_at_positions(stats, value, positions, g)
+
+
 def exact_percentiles(
     df: DataFrame,
     value: str,
     probs: dict[str, float],
     group_cols: Sequence[str] = (),
     *,
-    stats: DataFrame | None = None,
+    count_col: str | None = None,
+    bucket=value_bucket,
+    fanout: int = BUCKETS_PER_E,
 ) -> DataFrame:
     """Linearly interpolated percentiles, exactly, one row per group.
 
@@ -178,14 +242,12 @@ def exact_percentiles(
     decimal.  Groups without values are absent.
     """
     g = list(group_cols)
-    if stats is None:
-        stats = value_counts_with_prefix(df, value, g)
     positions: dict[str, Column] = {}
     for name, p in probs.items():
         pos = _position(p, F.col("group_rows"))
         positions[f"_{name}_lo"] = F.floor(pos)
         positions[f"_{name}_hi"] = F.ceil(pos)
-    picked = values_at_positions(stats, value, positions, g)
+    picked = select_positions(df, value, positions, g, count_col=count_col, bucket=bucket, fanout=fanout)
     out = [*g]
     for name, p in probs.items():
         pos = _position(p, F.col("group_rows"))
@@ -202,7 +264,9 @@ def cut_off_values(
     probs: dict[str, float],
     group_cols: Sequence[str] = (),
     *,
-    stats: DataFrame | None = None,
+    count_col: str | None = None,
+    bucket=value_bucket,
+    fanout: int = BUCKETS_PER_E,
 ) -> DataFrame:
     """For banding with ``v >= percentile``: the sorted value at ``ceil(p * (n - 1))``.
 
@@ -210,11 +274,8 @@ def cut_off_values(
     ``v >= interpolated percentile`` holds exactly when ``v >=`` this value, so
     bands need no interpolation and compare exact decimals.
     """
-    g = list(group_cols)
-    if stats is None:
-        stats = value_counts_with_prefix(df, value, g)
     positions = {name: F.ceil(_position(p, F.col("group_rows"))) for name, p in probs.items()}
-    return values_at_positions(stats, value, positions, g)
+    return select_positions(df, value, positions, group_cols, count_col=count_col, bucket=bucket, fanout=fanout)
 
 
 def tile_of_position(position: Column, rows: Column, tiles: int) -> Column:

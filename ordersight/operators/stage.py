@@ -58,3 +58,15 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """The stable folder of a job whose state must outlive one run (tables, stream state)."""
     return os.path.join(shared_root(spark), "ordersight", job)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the cluster's parallelism, for CPU-heavy per-row work.
+
+    Large inputs already arrive in many splits and are left alone; a small
+    table stored as one row group would otherwise be parsed by one task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)

@@ -422,3 +422,40 @@ SELECT cohort_month, month_number, active_customers,
        {sql_percent('active_customers', 'max(active_customers) FILTER (WHERE month_number = 0) OVER (PARTITION BY cohort_month)')} AS retention_rate_pct
 FROM g ORDER BY cohort_month, month_number
 """
+
+
+def repeat_purchase_rate(orders: DataFrame, days: int = 30) -> DataFrame:
+    """Per acquisition month: new customers and the share who ordered again within ``days`` days.
+
+    An order is one order id (stored copies of a row are one order).  A
+    customer repeats when a second order id is dated at most ``days`` days
+    after their first order date (the same day counts).  The first date is
+    joined back to the customer's orders rather than found with a window, so a
+    customer holding a large share of all orders is split by adaptive
+    execution's skew handling instead of landing in one task.
+    """
+    per_order = orders.groupBy("customer_id", "order_id").agg(F.min("order_date").alias("_d"))
+    first = per_order.groupBy("customer_id").agg(F.min("_d").alias("_first"))
+    early = (
+        per_order.join(first, on="customer_id")
+        .groupBy("customer_id", "_first")
+        .agg(F.count_if(F.col("_d") <= F.date_add(F.col("_first"), days)).alias("_early"))
+    )
+    cohorts = early.groupBy(month_start(F.col("_first")).alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("_early") >= 2).alias("repeat_customers")
+    )
+    return cohorts.select(
+        "cohort_month", "customers", "repeat_customers", percent(F.col("repeat_customers"), F.col("customers")).alias("repeat_rate_pct")
+    ).orderBy("cohort_month")
+
+
+REPEAT_PURCHASE_RATE_SQL = f"""
+WITH o AS (SELECT customer_id, order_id, min(order_date) AS d FROM shop_orders GROUP BY 1, 2),
+f AS (SELECT customer_id, min(d) AS first_date FROM o GROUP BY 1),
+e AS (SELECT o.customer_id, f.first_date, count(*) FILTER (WHERE o.d <= f.first_date + INTERVAL 30 DAY) AS early
+      FROM o JOIN f USING (customer_id) GROUP BY 1, 2),
+c AS (SELECT CAST(date_trunc('month', first_date) AS DATE) AS cohort_month, count(*) AS customers,
+             count(*) FILTER (WHERE early >= 2) AS repeat_customers FROM e GROUP BY 1)
+SELECT cohort_month, customers, repeat_customers, {sql_percent('repeat_customers', 'customers')} AS repeat_rate_pct
+FROM c ORDER BY cohort_month
+"""

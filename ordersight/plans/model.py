@@ -72,7 +72,7 @@ def held_out_auc(model: PipelineModel, orders: DataFrame) -> float:
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
 
 
-def failure_drivers(model: PipelineModel, orders: DataFrame) -> DataFrame:
+def failure_factors(model: PipelineModel, orders: DataFrame) -> DataFrame:
     """The learned weight of each trait value: positive raises failure odds, with the odds ratio.
 
     Weights are named from the feature vector's attribute metadata, which the

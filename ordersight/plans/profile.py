@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordersight.functions import measures as M
 from ordersight.functions.sql_text import sql_percent
 from ordersight.operators.distribution import value_histogram
-from ordersight.operators.ordering import exact_percentiles, linear_bucket, value_counts_with_prefix
+from ordersight.operators.ordering import exact_percentiles, linear_bucket
 from ordersight.sources.tables import ORDER_COLUMNS
 
 # Ids are dense whole numbers: bucket them linearly, 4096 ids to a bucket.
@@ -82,38 +82,50 @@ def summary_statistics(orders: DataFrame) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max of each numeric column.
 
     ``order_date`` is described as days since 1970-01-01, with a null std.
-    All measures come from one histogram per column (rows per distinct value),
-    so the table is scanned once; the quartiles are exact, with ids going
-    through linear buckets and values and days through magnitude buckets.
+    Counts, exact sums, extremes and standard deviations come from one
+    aggregate over the native columns; the quartiles come from one histogram of
+    all five columns (as doubles) and open only the buckets that hold a
+    quartile, ids going through linear buckets and values and days through
+    magnitude buckets.
     """
-    long_form = orders.select(
-        F.inline(F.array(*[F.struct(F.lit(name).alias("column_name"), _described(name).cast("decimal(22,2)").alias("v")) for name in _DESCRIBED]))
+    basics = orders.agg(
+        *[
+            agg
+            for name in _DESCRIBED
+            for agg in (
+                F.count(_described(name)).alias(f"{name}__count"),
+                (F.sum(_described(name)).cast("double") / F.count(_described(name))).alias(f"{name}__mean"),
+                F.stddev_samp(_described(name).cast("double")).alias(f"{name}__std"),
+                F.min(_described(name)).cast("double").alias(f"{name}__min"),
+                F.max(_described(name)).cast("double").alias(f"{name}__max"),
+            )
+        ]
     )
-    hist = value_histogram(long_form.where(F.col("v").isNotNull()), "v", ["column_name"])
-    weighted = F.col("v") * F.col("_n")
-    sums = hist.groupBy("column_name").agg(
-        F.sum("_n").alias("count"), F.sum(weighted).alias("_sum"), F.min("v").cast("double").alias("min"), F.max("v").cast("double").alias("max")
+    measures = ("count", "mean", "std", "min", "max")
+    basics = basics.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(name).alias("column_name"), *[F.col(f"{name}__{m}").alias(m) for m in measures])
+                    for name in _DESCRIBED
+                ]
+            )
+        )
     )
-    sums = sums.withColumn("mean", F.col("_sum").cast("double") / F.col("count"))
-    spread = (
-        hist.join(F.broadcast(sums.select("column_name", "mean")), on="column_name")
-        .groupBy("column_name")
-        .agg(F.sum(F.col("_n") * F.pow(F.col("v").cast("double") - F.col("mean"), 2)).alias("_ss"))
+    long_form = orders.select(
+        F.inline(F.array(*[F.struct(F.lit(name).alias("column_name"), _described(name).cast("double").alias("v")) for name in _DESCRIBED]))
     )
+    hist = value_histogram(long_form.where(F.col("v").isNotNull()), "v", ["column_name"])
     probs = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
     is_id = F.col("column_name").isin("order_id", "customer_id")
-    ids, others = hist.where(is_id), hist.where(~is_id)
-    id_stats = value_counts_with_prefix(ids, "v", ["column_name"], bucket=linear_bucket(_ID_BUCKET_WIDTH), fanout=_ID_BUCKET_WIDTH, count_col="_n")
-    other_stats = value_counts_with_prefix(others, "v", ["column_name"], count_col="_n")
-    quartiles = exact_percentiles(ids, "v", probs, ["column_name"], stats=id_stats).unionByName(
-        exact_percentiles(others, "v", probs, ["column_name"], stats=other_stats)
-    )
-    names = orders.sparkSession.createDataFrame([(n,) for n in _DESCRIBED], "column_name string")
-    joined = names.join(sums, on="column_name", how="left").join(spread, on="column_name", how="left").join(quartiles, on="column_name", how="left")
-    std = F.when((F.col("column_name") != "order_date") & (F.col("count") > 1), F.sqrt(F.col("_ss") / (F.col("count") - 1)))
+    quartiles = exact_percentiles(
+        hist.where(is_id), "v", probs, ["column_name"], count_col="_n", bucket=linear_bucket(_ID_BUCKET_WIDTH), fanout=_ID_BUCKET_WIDTH
+    ).unionByName(exact_percentiles(hist.where(~is_id), "v", probs, ["column_name"], count_col="_n"))
+    joined = basics.join(quartiles, on="column_name", how="left")
+    std = F.when(F.col("column_name") != "order_date", F.col("std"))
     return joined.select(
         "column_name",
-        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
+        F.col("count").cast("long").alias("count"),
         "mean",
         std.alias("std"),
         "min",

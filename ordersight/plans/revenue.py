@@ -17,7 +17,7 @@ from ordersight.functions.dates import month_start, weekday_name, weekday_number
 from ordersight.functions.rounding import cents, money_ratio, percent, round_money, units_to_money, rounded_units
 from ordersight.functions.sql_text import sql_cents, sql_money_mean, sql_percent, sql_units
 from ordersight.operators.distribution import value_histogram
-from ordersight.operators.ordering import exact_percentiles, value_counts_with_prefix
+from ordersight.operators.ordering import exact_percentiles
 
 
 def monthly_revenue_trend(orders: DataFrame, window: int = 3) -> DataFrame:
@@ -288,7 +288,7 @@ def revenue_stats(orders: DataFrame) -> DataFrame:
         F.sum(F.col("_n") * F.pow(F.col("order_value").cast("double") - F.col("_mean"), 2)).alias("_ss"), F.sum("_n").alias("_m")
     )
     std = F.when(F.col("_m") > 1, F.sqrt(F.col("_ss") / (F.col("_m") - 1)))
-    median = exact_percentiles(hist, "order_value", {"_median": 0.5}, stats=value_counts_with_prefix(hist, "order_value", count_col="_n"))
+    median = exact_percentiles(hist, "order_value", {"_median": 0.5}, count_col="_n")
     return (
         totals.crossJoin(F.broadcast(spread))
         .join(F.broadcast(median.select("_median")), how="left")

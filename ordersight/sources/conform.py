@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordersight.operators.stage import spread_for_cpu
 from ordersight.sources.tables import ORDER_SCHEMA
 
 # Text patterns accepted for each typed column, after trimming white space.
@@ -18,9 +19,16 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?$"
 
 
+# The Unicode White_Space characters, removed from both ends of number and date text.
+WHITE_SPACE = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+    "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def trimmed(text: Column) -> Column:
     """Text without surrounding white space, Unicode spaces included."""
-    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def whole_number(text: Column, type_name: str) -> Column:
@@ -56,7 +64,10 @@ def conform_rows(raw: DataFrame, keep_text: bool = False) -> DataFrame:
     """Typed order columns for each raw row, keyed by ``source_file`` and ``row_number``.
 
     With ``keep_text`` the original text cells are kept too, as ``raw_<name>``.
+    Parsing is CPU work per row, so input arriving in fewer splits than the
+    cluster has cores is spread out first.
     """
+    raw = spread_for_cpu(raw)
     typed = [
         whole_number(F.col("order_id"), "bigint").alias("order_id"),
         whole_number(F.col("customer_id"), "bigint").alias("customer_id"),
@@ -78,7 +89,10 @@ def conformed_column_types(conformed: DataFrame) -> DataFrame:
 
 
 def _sql_trim(col: str) -> str:
-    return rf"regexp_replace({col}, '^\s+|\s+$', '', 'g')"
+    return f"trim({col}, {_SQL_WHITE_SPACE})"
+
+
+_SQL_WHITE_SPACE = "(" + " || ".join(f"chr({ord(c)})" for c in WHITE_SPACE) + ")"
 
 
 def _sql_whole(col: str, type_name: str) -> str:

@@ -5,7 +5,7 @@ zip container, finds the sheet listed first in the workbook (whichever part
 stores it), and walks its rows, resolving shared and inline strings and
 matching columns by their header name.  It runs inside ``mapInArrow`` over a
 binary file listing, so files are read in parallel, one file per task slice,
-and nothing passes through the driver.  Everything after that, turning date
+and nothing passes through Spark's driver.  Everything after that, turning date
 serials into dates and splitting off unreadable files, is Spark expressions.
 
 A file that is not a valid workbook yields no rows, only a record naming it.

@@ -23,12 +23,13 @@ CASES = [
     (C.customer_ltv_segments, C.CUSTOMER_LTV_SEGMENTS_SQL),
     (C.ltv_band_summary, C.LTV_BAND_SUMMARY_SQL),
     (C.cohort_retention, C.COHORT_RETENTION_SQL),
+    (C.repeat_purchase_rate, C.REPEAT_PURCHASE_RATE_SQL),
 ]
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, fn, sql):
+def test_matches_expected_sql(spark, request, which, fn, sql):
     tables = request.getfixturevalue(which)
     assert_same(fn(read_orders(spark, tables)), sql, tables)
 
@@ -101,3 +102,17 @@ def test_top_share_counts_whole_customers(spark):
     orders = _spend(spark, {i: f"{i + 1}.00" for i in range(10)})
     r = C.top_customer_share(orders).first()
     assert r.customers == 2 and str(r.revenue) == "19.00" and r.revenue_share_pct == 34.5
+
+
+def test_repeat_purchase_window_and_copies(spark):
+    d = datetime.date
+    rows = [
+        dict(order_id=1, customer_id=1, order_date=d(2024, 1, 1)),
+        dict(order_id=1, customer_id=1, order_date=d(2024, 1, 1)),
+        dict(order_id=2, customer_id=2, order_date=d(2024, 1, 5)),
+        dict(order_id=3, customer_id=2, order_date=d(2024, 2, 4)),
+        dict(order_id=4, customer_id=3, order_date=d(2024, 1, 9)),
+        dict(order_id=5, customer_id=3, order_date=d(2024, 2, 9)),
+    ]
+    r = C.repeat_purchase_rate(orders_of(spark, rows)).collect()
+    assert [(x.customers, x.repeat_customers, x.repeat_rate_pct) for x in r] == [(3, 1, 33.3)]

@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, fn, sql):
+def test_matches_expected_sql(spark, request, which, fn, sql):
     tables = request.getfixturevalue(which)
     assert_same(fn(read_orders(spark, tables)), sql, tables)
 

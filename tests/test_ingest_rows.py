@@ -98,6 +98,6 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("name,fn,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, name, fn, sql):
+def test_matches_expected_sql(spark, request, which, name, fn, sql):
     tables = request.getfixturevalue(which)
     assert_same(fn(spark, tables), sql, tables)

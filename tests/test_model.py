@@ -26,10 +26,10 @@ def test_every_row_scored_once(fitted):
     assert 0.0 <= r[0] <= r[1] <= 1.0
 
 
-def test_drivers_name_cash_on_delivery_risky(fitted):
+def test_factors_name_cash_on_delivery_risky(fitted):
     orders, m = fitted
-    drivers = {(d.trait, d.value): d.weight for d in MD.failure_drivers(m, orders).collect()}
-    pay = {v: w for (t, v), w in drivers.items() if t == "payment_method"}
+    factors = {(d.trait, d.value): d.weight for d in MD.failure_factors(m, orders).collect()}
+    pay = {v: w for (t, v), w in factors.items() if t == "payment_method"}
     assert max(pay, key=pay.get) == "Cash on Delivery"
 
 
