@@ -2,8 +2,9 @@
 
 Cut-offs and box statistics are exact (see :mod:`ordersight.operators.ordering`).
 The per-band and per-bin results are small; the rows are labelled in one pass
-against a broadcast one-row table of cut-offs, or a per-group table of fences
-that adaptive execution broadcasts when it is small.
+against cut-offs read as scalar subqueries (computed once, before the pass),
+or against a per-group table of fences that adaptive execution broadcasts when
+it is small.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from ordersight.functions.rounding import cents, whole
 from ordersight.operators.ordering import cut_off_values, exact_percentiles
 
 
-def band_label(value: Column, bands: Sequence[tuple[str, str]], base: str) -> Column:
-    """The first band whose cut-off column ``value`` reaches (``>=``), tested from the top."""
+def band_label(value: Column, bands: Sequence[tuple[str, Column]], base: str) -> Column:
+    """The first band whose cut-off ``value`` reaches (``>=``), tested from the top."""
     expr = None
-    for label, cut_col in bands:
-        test = value >= F.col(cut_col)
+    for label, cut in bands:
+        test = value >= cut
         expr = F.when(test, F.lit(label)) if expr is None else expr.when(test, F.lit(label))
     return expr.otherwise(F.lit(base))
 
@@ -44,10 +45,9 @@ def label_by_percentiles(
     With ``count_col`` the rows are a histogram and each stands for that many rows.
     """
     names = {f"_cut{i}": p for i, (_, p) in enumerate(bands)}
-    cuts = cut_off_values(df, value, names, count_col=count_col).select(*names)
-    labelled = df.crossJoin(F.broadcast(cuts))
-    label = band_label(F.col(value), [(lbl, f"_cut{i}") for i, (lbl, _) in enumerate(bands)], base)
-    return labelled.withColumn(out, label).drop(*names)
+    cuts = cut_off_values(df, value, names, count_col=count_col)
+    label = band_label(F.col(value), [(lbl, cuts.select(f"_cut{i}").scalar()) for i, (lbl, _) in enumerate(bands)], base)
+    return df.withColumn(out, label)
 
 
 def equal_width_histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
@@ -63,14 +63,15 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
         F.when(F.col("_lo") == F.col("_hi"), F.col("_lo") - F.lit(0.5)).otherwise(F.col("_lo")).cast("decimal(21,2)").alias("_lo"),
         F.when(F.col("_lo") == F.col("_hi"), F.col("_hi") + F.lit(0.5)).otherwise(F.col("_hi")).cast("decimal(21,2)").alias("_hi"),
     )
-    offset = (cents(F.col(value)) - cents(F.col("_lo"))) * F.lit(bins)
-    span = cents(F.col("_hi")) - cents(F.col("_lo"))
+    lo_value, hi_value = bounds.select("_lo").scalar(), bounds.select("_hi").scalar()
+    offset = (cents(F.col(value)) - cents(lo_value)) * F.lit(bins)
+    span = cents(hi_value) - cents(lo_value)
     exact_bin = whole((offset - offset % span) / span)
-    binned = df.select(value).crossJoin(F.broadcast(bounds)).select(F.least(exact_bin, F.lit(bins - 1)).cast("int").alias("bin"))
+    binned = df.select(F.least(exact_bin, F.lit(bins - 1)).cast("int").alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("orders"))
-    all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(bounds))
-    lo = F.col("_lo").cast("double")
-    width = F.col("_hi").cast("double") - lo
+    all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    lo = lo_value.cast("double")
+    width = hi_value.cast("double") - lo
     return (
         all_bins.join(counts, on="bin", how="left")
         .select(

@@ -21,6 +21,7 @@ from ordersight.functions import measures as M
 from ordersight.functions.dates import month_start, whole_months_between
 from ordersight.functions.rounding import cents, percent, round_money, rounded_units, units_to_double
 from ordersight.functions.sql_text import sql_cents, sql_money_mean, sql_percent
+from ordersight.operators.distribution import band_label
 from ordersight.operators.stage import materialize
 from ordersight.operators.ordering import (
     cut_off_values,
@@ -103,10 +104,10 @@ def customer_value_stats(orders: DataFrame) -> DataFrame:
     """Mean, interpolated median and highest customer lifetime value, half-even to cents."""
     totals = materialize(customer_totals(orders).select("customer_id", "total_revenue"))
     overall = totals.agg(F.sum("total_revenue").alias("_sum"), F.count(F.lit(1)).alias("_n"), F.max("total_revenue").alias("_max"))
-    median = exact_percentiles(totals, "total_revenue", {"_median": 0.5}).select("_median")
-    return overall.join(F.broadcast(median), how="left").select(
+    median = exact_percentiles(totals, "total_revenue", {"_median": 0.5}).select("_median").scalar()
+    return overall.select(
         M.mean_money(F.col("_sum"), F.col("_n"), half_even=True).alias("avg_ltv"),
-        round_money(F.col("_median"), half_even=True).alias("median_ltv"),
+        round_money(median, half_even=True).alias("median_ltv"),
         round_money(F.col("_max"), half_even=True).alias("max_ltv"),
     )
 
@@ -294,21 +295,12 @@ FROM g ORDER BY revenue_quartile
 """
 
 
-def _band(value, labels, base):
-    expr = None
-    for name, label in labels:
-        test = value >= F.col(name)
-        expr = F.when(test, F.lit(label)) if expr is None else expr.when(test, F.lit(label))
-    return expr.otherwise(F.lit(base))
-
-
 def spending_tiers(orders: DataFrame, high: float = 0.75, low: float = 0.25) -> DataFrame:
     """Label each customer High, Mid or Low by interpolated percentile cut-offs of total spent."""
     totals = materialize(customer_totals(orders).select("customer_id", F.col("total_revenue").alias("total_spent")))
-    cuts = cut_off_values(totals, "total_spent", {"_high": high, "_low": low}).select("_high", "_low")
-    banded = totals.crossJoin(F.broadcast(cuts))
-    tier = _band(F.col("total_spent"), [("_high", "High"), ("_low", "Mid")], "Low")
-    return banded.select("customer_id", "total_spent", tier.alias("tier"))
+    cuts = cut_off_values(totals, "total_spent", {"_high": high, "_low": low})
+    tier = band_label(F.col("total_spent"), [("High", cuts.select("_high").scalar()), ("Mid", cuts.select("_low").scalar())], "Low")
+    return totals.select("customer_id", "total_spent", tier.alias("tier"))
 
 
 SPENDING_TIERS_SQL = """
@@ -330,11 +322,10 @@ def customer_ltv_segments(orders: DataFrame, reuse_totals: bool = True) -> DataF
     if reuse_totals:
         totals = materialize(totals)
     probs = {f"_p{i}": p for i, (_, p) in enumerate(LTV_BANDS)}
-    cuts = cut_off_values(totals.select("total_revenue"), "total_revenue", probs).select(*probs)
-    band = _band(F.col("total_revenue"), [(f"_p{i}", label) for i, (label, _) in enumerate(LTV_BANDS)], LTV_BASE_BAND)
+    cuts = cut_off_values(totals.select("total_revenue"), "total_revenue", probs)
+    band = band_label(F.col("total_revenue"), [(label, cuts.select(f"_p{i}").scalar()) for i, (label, _) in enumerate(LTV_BANDS)], LTV_BASE_BAND)
     return (
-        totals.crossJoin(F.broadcast(cuts))
-        .select(
+        totals.select(
             "customer_id",
             "total_revenue",
             "total_orders",

@@ -9,7 +9,7 @@ from ordersight.functions import measures as M
 from ordersight.functions.dates import year_month
 from ordersight.functions.sql_text import sql_cents, sql_money_mean, sql_percent
 from ordersight.operators.distribution import band_label, box_outliers, box_statistics, equal_width_histogram, label_by_percentiles, value_histogram
-from ordersight.operators.sketches import approx_distinct_by, approx_percentiles
+from ordersight.operators.sketches import PERCENTILE_ACCURACY, approx_distinct_by, approx_percentiles
 
 # Order value bands, highest first, with the percentile each starts at; the
 # dash is U+2014.
@@ -151,14 +151,12 @@ def approx_monthly_unique_customers(orders: DataFrame) -> DataFrame:
 def approx_order_value_bands(orders: DataFrame) -> DataFrame:
     """Order value bands against approximate percentile cut-offs, measures exact over those bands."""
     probs = [p for _, p in ORDER_VALUE_BANDS]
-    cuts = orders.agg(F.percentile_approx("order_value", probs, 10_000).alias("_c")).select(
-        *[F.col("_c")[i].alias(f"_cut{i}") for i in range(len(probs))]
-    )
-    bands = [(label, f"_cut{i}") for i, (label, _) in enumerate(ORDER_VALUE_BANDS)]
+    cuts = orders.agg(F.percentile_approx("order_value", probs, PERCENTILE_ACCURACY).alias("_c"))
+    bands = [(label, cuts.select(F.col("_c")[i]).scalar()) for i, (label, _) in enumerate(ORDER_VALUE_BANDS)]
     lower = None
     for label, cut in bands:
-        lower = F.when(F.col("value_band") == label, F.col(cut)) if lower is None else lower.when(F.col("value_band") == label, F.col(cut))
-    banded = orders.crossJoin(F.broadcast(cuts)).withColumn("value_band", band_label(F.col("order_value"), bands, ORDER_VALUE_BASE_BAND))
+        lower = F.when(F.col("value_band") == label, cut) if lower is None else lower.when(F.col("value_band") == label, cut)
+    banded = orders.withColumn("value_band", band_label(F.col("order_value"), bands, ORDER_VALUE_BASE_BAND))
     banded = banded.withColumn("lower_bound", lower.cast("decimal(10,2)"))
     measured = _band_measures(banded, extra=("lower_bound",))
     return measured.select("value_band", "lower_bound", "orders", "total_revenue", "avg_order_value", "delivery_rate_pct", "revenue_share_pct")

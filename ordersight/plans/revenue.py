@@ -283,184 +283,17 @@ def revenue_stats(orders: DataFrame) -> DataFrame:
         F.min("order_value").alias("min_order_value"),
         F.max("order_value").alias("max_order_value"),
     )
-    mean = totals.select((F.col("total_revenue").cast("double") / F.col("_rows")).alias("_mean"))
-    spread = hist.crossJoin(F.broadcast(mean)).agg(
-        F.sum(F.col("_n") * F.pow(F.col("order_value").cast("double") - F.col("_mean"), 2)).alias("_ss"), F.sum("_n").alias("_m")
-    )
-    std = F.when(F.col("_m") > 1, F.sqrt(F.col("_ss") / (F.col("_m") - 1)))
-    median = exact_percentiles(hist, "order_value", {"_median": 0.5}, count_col="_n")
-    return (
-        totals.crossJoin(F.broadcast(spread))
-        .join(F.broadcast(median.select("_median")), how="left")
-        .select(
-            "total_revenue",
-            M.mean_money(F.col("total_revenue"), F.col("_rows"), half_even=True).alias("avg_order_value"),
-            round_money(F.col("_median"), half_even=True).alias("median_order_value"),
-            "min_order_value",
-            "max_order_value",
-            F.bround(std, 2).alias("std_order_value"),
-        )
-    )
-
-
-REVENUE_STATS_SQL = f"""
-WITH d AS (SELECT order_date, sum(order_value) AS r FROM shop_orders GROUP BY order_date)
-SELECT count(*) AS days_with_orders,
-       {sql_money_mean('sum(r)', 'count(*)', half_even=True)} AS avg_daily_revenue,
-       CAST(max(r) AS DECIMAL(20,2)) AS max_daily_revenue, CAST(min(r) AS DECIMAL(20,2)) AS min_daily_revenue
-FROM d
-"""
-
-
-def monthly_summary(orders: DataFrame) -> DataFrame:
-    """Per ``yyyy-MM``: revenue, orders, half-even mean, distinct customers and delivered orders.
-
-    Distinct customers come from a first aggregation per month and customer, so
-    no row expansion is needed for the distinct count and a heavy buyer costs
-    one row per map task.
-    """
-    per_customer = orders.groupBy(year_month(F.col("order_date")).alias("year_month"), "customer_id").agg(
-        M.revenue().alias("r"), M.orders().alias("n"), M.delivered_orders().alias("d")
-    )
-    return (
-        per_customer.groupBy("year_month")
-        .agg(
-            F.sum("r").cast("decimal(20,2)").alias("total_revenue"),
-            F.sum("n").alias("order_count"),
-            F.count("customer_id").alias("unique_customers"),
-            F.sum("d").alias("delivered_count"),
-        )
-        .select(
-            "year_month",
-            "total_revenue",
-            "order_count",
-            M.mean_money(F.col("total_revenue"), F.col("order_count"), half_even=True).alias("avg_order_value"),
-            "unique_customers",
-            "delivered_count",
-        )
-        .orderBy("year_month")
-    )
-
-
-MONTHLY_SUMMARY_SQL = f"""
-WITH m AS (
-  SELECT strftime(order_date, '%Y-%m') AS year_month, CAST(sum(order_value) AS DECIMAL(20,2)) AS total_revenue,
-         count(*) AS order_count, count(DISTINCT customer_id) AS unique_customers,
-         count(*) FILTER (WHERE delivered = 1) AS delivered_count
-  FROM shop_orders GROUP BY 1
-)
-SELECT year_month, total_revenue, order_count, {sql_money_mean('total_revenue', 'order_count', half_even=True)} AS avg_order_value,
-       unique_customers, delivered_count
-FROM m ORDER BY year_month
-"""
-
-
-def _revenue_by(orders: DataFrame, key: str) -> DataFrame:
-    return (
-        orders.groupBy(key)
-        .agg(M.revenue().alias("total_revenue"), M.orders().alias("order_count"))
-        .select(key, "total_revenue", M.plain_mean(F.col("total_revenue"), F.col("order_count")).alias("avg_order_value"), "order_count")
-        .orderBy(F.desc("total_revenue"))
-    )
-
-
-def revenue_by_payment(orders: DataFrame) -> DataFrame:
-    """Revenue, unrounded mean and orders per non-null payment method, highest revenue first."""
-    return _revenue_by(orders.where(F.col("payment_method").isNotNull()), "payment_method")
-
-
-REVENUE_BY_PAYMENT_SQL = """
-SELECT payment_method, CAST(sum(order_value) AS DECIMAL(20,2)) AS total_revenue,
-       CAST(sum(order_value) AS DOUBLE) / count(*) AS avg_order_value, count(*) AS order_count
-FROM shop_orders WHERE payment_method IS NOT NULL GROUP BY payment_method ORDER BY total_revenue DESC
-"""
-
-
-def revenue_by_category(orders: DataFrame) -> DataFrame:
-    """Revenue, unrounded mean and orders per category exactly as stored, highest revenue first."""
-    return _revenue_by(orders, "product_category")
-
-
-REVENUE_BY_CATEGORY_SQL = """
-SELECT product_category, CAST(sum(order_value) AS DECIMAL(20,2)) AS total_revenue,
-       CAST(sum(order_value) AS DOUBLE) / count(*) AS avg_order_value, count(*) AS order_count
-FROM shop_orders GROUP BY product_category ORDER BY total_revenue DESC
-"""
-
-
-def date_coverage(orders: DataFrame) -> DataFrame:
-    """First and last order date and the days between them (no +1); nulls on an empty table."""
-    return orders.agg(F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date")).select(
-        "first_date", "last_date", F.datediff("last_date", "first_date").cast("int").alias("days_covered")
-    )
-
-
-DATE_COVERAGE_SQL = """
-SELECT min(order_date) AS first_date, max(order_date) AS last_date,
-       CAST(max(order_date) - min(order_date) AS INTEGER) AS days_covered
-FROM shop_orders
-"""
-
-
-def revenue_loss_share(orders: DataFrame) -> DataFrame:
-    """All revenue, revenue in failed deliveries and its share in percent."""
-    totals = orders.agg(
-        M.revenue().alias("total_revenue"),
-        F.coalesce(F.sum(F.when(F.col("delivered") == 0, F.col("order_value"))).cast("decimal(20,2)"), M.zero_money()).alias("revenue_at_risk"),
-    )
-    return totals.select("total_revenue", "revenue_at_risk", M.share_pct(F.col("revenue_at_risk"), F.col("total_revenue")).alias("loss_pct"))
-
-
-REVENUE_LOSS_SHARE_SQL = f"""
-WITH t AS (
-  SELECT CAST(sum(order_value) AS DECIMAL(20,2)) AS total_revenue,
-         CAST(coalesce(sum(order_value) FILTER (WHERE delivered = 0), 0) AS DECIMAL(20,2)) AS revenue_at_risk
-  FROM shop_orders
-)
-SELECT total_revenue, revenue_at_risk, {sql_percent(sql_cents('revenue_at_risk'), sql_cents('total_revenue'))} AS loss_pct FROM t
-"""
-
-
-def monthly_category_revenue(orders: DataFrame) -> DataFrame:
-    """Orders and revenue per month and category, with the category's share of the month."""
-    cells = orders.groupBy(month_start(F.col("order_date")).alias("month"), "product_category").agg(
-        M.orders().alias("orders"), M.revenue().alias("revenue")
-    )
-    in_month = Window.partitionBy("month")
-    return cells.select(
-        "month", "product_category", "orders", "revenue", M.share_pct(F.col("revenue"), F.sum("revenue").over(in_month)).alias("revenue_share_pct")
-    ).orderBy("month", F.desc("revenue"))
-
-
-MONTHLY_CATEGORY_REVENUE_SQL = f"""
-WITH c AS (
-  SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, product_category, count(*) AS orders,
-         CAST(sum(order_value) AS DECIMAL(20,2)) AS revenue
-  FROM shop_orders GROUP BY 1, 2
-)
-SELECT month, product_category, orders, revenue,
-       {sql_percent(sql_cents('revenue'), sql_cents('sum(revenue) OVER (PARTITION BY month)'))} AS revenue_share_pct
-FROM c ORDER BY month, revenue DESC
-"""
-
-
-def revenue_stats(orders: DataFrame) -> DataFrame:
-    """Total, mean, median, minimum, maximum and sample standard deviation of order value, half-even."""
-    totals = orders.agg(
-        M.revenue().alias("total_revenue"),
-        M.orders().alias("_n"),
-        F.min("order_value").alias("min_order_value"),
-        F.max("order_value").alias("max_order_value"),
-        F.stddev_samp(F.col("order_value").cast("double")).alias("_std"),
-    )
-    median = exact_percentiles(orders, "order_value", {"_median": 0.5})
-    return totals.crossJoin(F.broadcast(median.select("_median"))).select(
+    mean = totals.select((F.col("total_revenue").cast("double") / F.col("_rows")).alias("_mean")).scalar()
+    spread = hist.agg(F.sum(F.col("_n") * F.pow(F.col("order_value").cast("double") - mean, 2)).alias("_ss"))
+    std = F.when(F.col("_rows") > 1, F.sqrt(spread.scalar() / (F.col("_rows") - 1)))
+    median = exact_percentiles(hist, "order_value", {"_median": 0.5}, count_col="_n").select("_median").scalar()
+    return totals.select(
         "total_revenue",
-        M.mean_money(F.col("total_revenue"), F.col("_n"), half_even=True).alias("avg_order_value"),
-        round_money(F.col("_median"), half_even=True).alias("median_order_value"),
+        M.mean_money(F.col("total_revenue"), F.col("_rows"), half_even=True).alias("avg_order_value"),
+        round_money(median, half_even=True).alias("median_order_value"),
         "min_order_value",
         "max_order_value",
-        F.bround(F.col("_std"), 2).alias("std_order_value"),
+        F.bround(std, 2).alias("std_order_value"),
     )
 
 

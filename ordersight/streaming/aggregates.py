@@ -95,8 +95,9 @@ def keep_kpi_summary(stream: DataFrame, state_dir: str, output_dir: str) -> Data
     spark = stream.sparkSession
     t = latest_snapshot(spark, f"{output_dir}/totals", TOTALS_STATE)
     c = latest_snapshot(spark, f"{output_dir}/customers", CUSTOMERS_STATE)
-    one = spark.range(1).select(F.lit(1).alias("_k"))
-    row = one.join(t.withColumn("_k", F.lit(1)), "_k", "left").join(c.withColumn("_k", F.lit(1)), "_k", "left")
+    row = spark.range(1).select(
+        *[t.select(name).scalar().alias(name) for name in TOTALS_STATE.fieldNames()], c.select("total_customers").scalar().alias("total_customers")
+    )
     n = F.coalesce(F.col("total_orders"), F.lit(0)).cast("long")
     has_rows = n > 0
     return row.select(
