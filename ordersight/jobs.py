@@ -189,7 +189,7 @@ def order_data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return validate.quality_report(_checked_raw_rows(spark, tables_dir))
 
 
-def load_order_table(spark: SparkSession, tables_dir: str, table: str = "orders") -> DataFrame:
+def load_order_table(spark: SparkSession, tables_dir: str, table: str = "shop_order_table") -> DataFrame:
     """Load the stored raw rows into the order table kept under the shared folder."""
     root = job_dir(spark, "tables")
     return load.load_orders(
@@ -204,7 +204,7 @@ def read_order_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workbooks.workbook_rows(parsed)
 
 
-def workbook_order_ingest(spark: SparkSession, tables_dir: str, table: str = "orders_from_workbooks") -> DataFrame:
+def workbook_order_ingest(spark: SparkSession, tables_dir: str, table: str = "shop_order_table_from_workbooks") -> DataFrame:
     """Ingest the stored workbook listing into the order table kept under the shared folder."""
     return ingest.ingest_workbooks(spark, read_workbook_files(spark, tables_dir), table, f"{job_dir(spark, 'tables')}/{table}")
 

@@ -132,3 +132,24 @@ def test_filters_reach_the_scan(spark, small_dir):
     orders = read_orders(spark, small_dir).where("order_date >= DATE'2024-01-01'")
     plan = delivery.kpi_summary(orders)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date,2024-01-01)]" in plan
+
+
+def test_point_mass_of_a_third_of_rows(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.range(3000).select(F.when(F.col("id") % 3 == 0, F.lit(Decimal("9.99"))).otherwise((F.col("id") / 100).cast("decimal(20,2)")).alias("v"))
+    vals = sorted(Decimal(r.v) for r in df.collect())
+    stats = {r.v: (r.n, r.below) for r in O.value_counts_with_prefix(df, "v").collect()}
+    assert stats[Decimal("9.99")] == (vals.count(Decimal("9.99")), sum(1 for x in vals if x < Decimal("9.99")))
+    got = O.exact_percentiles(df, "v", {"p50": 0.5, "p90": 0.9}).first()
+    assert got.p50 == interpolated(vals, 0.5) and got.p90 == interpolated(vals, 0.9)
+
+
+@pytest.mark.parametrize("fn", [customers.customer_ltv_ranking, customers.ltv_quartile_summary, profile.summary_statistics, delivery.kpi_summary])
+def test_results_do_not_depend_on_partitioning(spark, small_dir, fn):
+    from tests.compare import normalised
+
+    orders = read_orders(spark, small_dir)
+    one = normalised([tuple(r) for r in fn(orders.coalesce(1)).collect()], 4)
+    many = normalised([tuple(r) for r in fn(orders.repartition(13, "order_date")).collect()], 4)
+    assert one == many
