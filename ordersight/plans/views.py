@@ -54,3 +54,16 @@ def publish_dashboard_views(orders: DataFrame, out_dir: str) -> DataFrame:
         exported = spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view_name"), "rows")
         counts = exported if counts is None else counts.unionByName(exported)
     return counts
+
+
+PUBLISH_DASHBOARD_VIEWS_SQL = """
+SELECT 'v_revenue_trend' AS view_name, (SELECT count(*) FROM (SELECT DISTINCT date_trunc('month', order_date) FROM shop_orders)) AS rows
+UNION ALL SELECT 'v_category_scorecard', (SELECT count(*) FROM (SELECT DISTINCT product_category FROM shop_orders))
+UNION ALL SELECT 'v_delivery_heatmap', (SELECT count(*) FROM (SELECT DISTINCT product_category, strftime(order_date, '%Y-%m') FROM shop_orders))
+UNION ALL SELECT 'v_payment_analysis', (SELECT count(*) FROM (SELECT DISTINCT payment_method FROM shop_orders))
+UNION ALL SELECT 'v_customer_cohort', (SELECT count(*) FROM (
+  SELECT DISTINCT f.cohort_month, a.month FROM (SELECT DISTINCT customer_id, date_trunc('month', order_date) AS month FROM shop_orders) a
+  JOIN (SELECT customer_id, min(date_trunc('month', order_date)) AS cohort_month FROM shop_orders GROUP BY 1) f USING (customer_id)))
+UNION ALL SELECT 'v_customer_ltv_segments', (SELECT count(DISTINCT customer_id) FROM shop_orders)
+UNION ALL SELECT 'v_kpi_summary', 1
+"""

@@ -69,6 +69,9 @@ def test_publish_views_and_csv(spark, tmp_path, small_dir):
     assert counts["v_revenue_trend"] == revenue.monthly_revenue_trend(orders).count()
     assert counts["v_customer_ltv_segments"] == customers.customer_spending(orders).count()
     assert "rolling_avg_3m" in spark.table("v_revenue_trend").columns
+    from tests.compare import duck
+
+    assert dict(duck(small_dir).execute(views.PUBLISH_DASHBOARD_VIEWS_SQL).fetchall()) == counts
     header = open([os.path.join(tmp_path / "csv" / "v_kpi_summary", f) for f in os.listdir(tmp_path / "csv" / "v_kpi_summary") if f.endswith(".csv")][0]).readline().strip()
     assert header.split(",") == delivery.kpi_summary(orders).columns
 
