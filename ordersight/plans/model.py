@@ -41,13 +41,14 @@ def order_traits(orders: DataFrame) -> DataFrame:
 def failure_pipeline() -> Pipeline:
     """Index and one-hot encode the categorical traits, assemble, and fit a logistic regression."""
     sources = {"product_category": "_category", "payment_method": "_payment"}
-    indexers = [
-        StringIndexer(inputCol=sources.get(c, c), outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc") for c in _CATEGORICAL
-    ]
+    # One indexer over all four traits: their labels are counted in a single pass.
+    indexer = StringIndexer(
+        inputCols=[sources.get(c, c) for c in _CATEGORICAL], outputCols=[f"{c}_idx" for c in _CATEGORICAL], handleInvalid="keep", stringOrderType="alphabetAsc"
+    )
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in _CATEGORICAL], outputCols=[f"{c}_vec" for c in _CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in _CATEGORICAL] + ["log_order_value"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001, standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def fit_failure_model(orders: DataFrame) -> PipelineModel:
