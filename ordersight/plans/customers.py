@@ -135,7 +135,8 @@ def _ranked_customers(totals: DataFrame) -> DataFrame:
     joined = totals.join(stats, on="total_revenue").withColumn("_above", above)
     first_tile = tile_of_position(F.col("_above"), rows, 4)
     last_tile = tile_of_position(F.col("_above") + F.col("n") - 1, rows, 4)
-    joined = joined.withColumn("_first_tile", first_tile).withColumn("_straddles", first_tile != last_tile)
+    # Three branches read these rows (untied, tied, tie offsets): compute them once.
+    joined = materialize(joined.withColumn("_first_tile", first_tile).withColumn("_straddles", first_tile != last_tile))
 
     clear = joined.where(~F.col("_straddles")).withColumn("revenue_quartile", F.col("_first_tile"))
     tied = joined.where(F.col("_straddles"))
