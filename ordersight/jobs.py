@@ -62,6 +62,9 @@ def payment_analysis_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delivery_failure_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.delivery_failure_heatmap(read_orders(spark, tables_dir))
 
+def category_failure_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery.category_failure_trend(read_orders(spark, tables_dir))
+
 def worst_failure_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.worst_failure_months(read_orders(spark, tables_dir))
 

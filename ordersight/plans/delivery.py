@@ -182,6 +182,43 @@ FROM c ORDER BY product_category, year_month
 """
 
 
+def category_failure_trend(orders: DataFrame) -> DataFrame:
+    """Month-over-month change of each category's failure rate.
+
+    Each heatmap cell (category, month with orders) carries the rate of the
+    category's preceding month with orders and the change in percentage points
+    (both null for a category's first month). The window is partitioned by
+    category over the aggregated cells, so it sorts at most categories x months
+    rows and never order rows.
+    """
+    by_month = Window.partitionBy("product_category").orderBy("year_month")
+    cells = _failure_cells(orders.withColumn("year_month", year_month(F.col("order_date"))), "product_category", "year_month")
+    previous = F.lag("failure_rate_pct").over(by_month)
+    return (
+        cells.withColumn("previous_failure_rate_pct", previous)
+        .withColumn("change_pct_points", F.round(F.col("failure_rate_pct") - F.col("previous_failure_rate_pct"), 1))
+        .orderBy("product_category", "year_month")
+    )
+
+
+CATEGORY_FAILURE_TREND_SQL = f"""
+WITH c AS (
+  SELECT product_category, strftime(order_date, '%Y-%m') AS year_month, count(*) AS total_orders,
+         count(*) FILTER (WHERE delivered = 0) AS failed_deliveries
+  FROM shop_orders GROUP BY 1, 2
+), r AS (
+  SELECT product_category, year_month, total_orders, failed_deliveries,
+         {sql_percent('failed_deliveries', 'total_orders')} AS failure_rate_pct
+  FROM c
+), p AS (
+  SELECT *, lag(failure_rate_pct) OVER (PARTITION BY product_category ORDER BY year_month) AS previous_failure_rate_pct
+  FROM r
+)
+SELECT *, round(failure_rate_pct - previous_failure_rate_pct, 1) AS change_pct_points
+FROM p ORDER BY product_category, year_month
+"""
+
+
 def worst_failure_months(orders: DataFrame, n: int = 1, min_orders: int = 1) -> DataFrame:
     """The ``n`` category-months with the highest rounded failure rate among cells with enough orders."""
     cells = delivery_failure_heatmap(orders).where(F.col("total_orders") >= min_orders)

@@ -15,6 +15,7 @@ CASES = [
     (D.payment_delivery_deviation, D.PAYMENT_DELIVERY_DEVIATION_SQL),
     (D.payment_analysis_view, D.PAYMENT_ANALYSIS_VIEW_SQL),
     (D.delivery_failure_heatmap, D.DELIVERY_FAILURE_HEATMAP_SQL),
+    (D.category_failure_trend, D.CATEGORY_FAILURE_TREND_SQL),
     (D.worst_failure_months, D.WORST_FAILURE_MONTHS_SQL),
     (D.category_payment_failure_matrix, D.CATEGORY_PAYMENT_FAILURE_MATRIX_SQL),
     (D.monthly_failure_rate, D.MONTHLY_FAILURE_RATE_SQL),
