@@ -73,3 +73,10 @@ def test_one_status_only(spark):
     assert dist == {"Delivered": (3, 100.0), "Not Delivered": (0, 0.0)}
     assert [r.status for r in D.revenue_by_delivery_status(orders).collect()] == ["Delivered"]
     assert str(D.kpi_summary(orders).first().total_revenue_at_risk) == "0.00"
+
+
+def test_failure_trend_skips_months_without_orders(spark):
+    jan, mar = datetime.date(2023, 1, 5), datetime.date(2023, 3, 9)
+    rows = [dict(order_date=jan, delivered=0), dict(order_date=jan), dict(order_date=mar), dict(order_date=mar, product_category="B", delivered=0)]
+    out = [(r.product_category, r.year_month, r.failure_rate_pct, r.previous_failure_rate_pct, r.change_pct_points) for r in D.category_failure_trend(orders_of(spark, rows)).collect()]
+    assert out == [("A", "2023-01", 50.0, None, None), ("A", "2023-03", 0.0, 50.0, -50.0), ("B", "2023-03", 100.0, None, None)]
