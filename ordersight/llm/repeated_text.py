@@ -118,7 +118,8 @@ def _smaller_ranges(length: int, width: int):
 
 def _ranked(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(repeated ranges, one of each kind of range that shares its core with another kind)."""
-    cores = ranges.groupBy("core").agg(F.count("*").alias("n")).filter("n > 1").select("core")
+    # written out, so that the join below reads plain shuffles, whose hot cores Spark can split
+    cores = materialize(ranges.groupBy("core").agg(F.count("*").alias("n")).filter("n > 1").select("core"))
     ranges = materialize(ranges.join(cores, "core", "left_semi"))
     kinds = materialize(ranges.groupBy("core", "hull").agg(F.count("*").alias("n"), F.min(F.struct("text_key", "anchor", "low", "high")).alias("one")))
     repeated = ranges.join(kinds.filter("n > 1").select("core", "hull"), ["core", "hull"], "left_semi")

@@ -61,7 +61,7 @@ _PATTERN = re.compile(
     r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\w]))"
 )
 _TITLED = re.compile(rf"\b(?:{'|'.join(TITLES.split())})\b\.? (?P<name>{_NAME}(?: {_NAME})?)")
-#: Every pattern but names needs one of these.
+#: Every pattern but names and keys needs one of these.
 _HINT = re.compile(r"[0-9@=:]")
 
 
@@ -160,7 +160,7 @@ def replace_entities(text: str, key: bytes) -> tuple[str, int]:
         start, end = match.start(kind) - match.start(), match.end(kind) - match.start()
         return match[0][:start] + surrogate(kind, match[kind], key) + match[0][end:]
 
-    if _HINT.search(text):
+    if _HINT.search(text) or "AKIA" in text:
         text = _PATTERN.sub(swap, text)
     return _TITLED.sub(swap, text), found
 
