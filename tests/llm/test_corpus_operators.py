@@ -71,7 +71,7 @@ def test_repeated_passages_in_segments_of_long_texts(spark, monkeypatch):
     shared = unique(900)
     texts = [unique(5000) + shared + unique(3000), shared + unique(100)]
     monkeypatch.setattr(repeated_text, "SEGMENT", 700)
-    ranges = list(repeated_text._first_ranges(400)(_one_batch(i, t) for i, t in enumerate(texts))))
+    ranges = list(repeated_text._first_ranges(400)(_one_batch(i, t) for i, t in enumerate(texts)))
     whole = sorted({(k, p) for b in ranges for k, lo, hi in zip(*(b.column(c).to_pylist() for c in ("text_key", "low", "high")), strict=True) for p in range(lo, hi + 1)})
     assert whole == [(i, p) for i, t in enumerate(texts) for p in range(len(t) - 399)]
 
