@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ordersight.plans import customers, delivery, distribution, model, profile, revenue, views
 from ordersight.operators.stage import job_dir, materialize, new_output_dir
 from ordersight.sources import conform, ingest, jdbc, layout, load, validate, workbooks
-from ordersight.sources.tables import read_orders, read_raw_rows, read_workbook_files, register_order_table
+from ordersight.sources.tables import read_orders, read_raw_rows, read_workbook_files, register_order_table, table_path
 from ordersight.streaming import aggregates as streams
-from ordersight.streaming.snapshots import source_key
+from ordersight.streaming.snapshots import source_key, source_version
 
 
 def monthly_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,7 +213,7 @@ def workbook_order_ingest(spark: SparkSession, tables_dir: str, table: str = "sh
 
 
 def _order_stream_dirs(spark: SparkSession, job: str, tables_dir: str) -> tuple[str, str]:
-    root = job_dir(spark, f"streams/{job}/{source_key(tables_dir)}")
+    root = job_dir(spark, f"streams/{job}/{source_version(spark, table_path(tables_dir, 'shop_orders'))}")
     return f"{root}/state", f"{root}/snapshots"
 
 

@@ -10,12 +10,14 @@ it is small.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.functions.rounding import cents, whole
 from ordersight.operators.ordering import cut_off_values, exact_percentiles
+from ordersight.operators.stage import broadcast_if_small, materialize
 
 
 def band_label(value: Column, bands: Sequence[tuple[str, Column]], base: str) -> Column:
@@ -87,9 +89,11 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
 def box_fences(df: DataFrame, value: str, group_cols: Sequence[str], count_col: str | None = None) -> DataFrame:
     """Exact quartiles and the 1.5 × IQR fences of ``value`` per group."""
     quart = exact_percentiles(df, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, group_cols, count_col=count_col)
-    iqr = F.col("q3") - F.col("q1")
+    # Quartiles of two-place amounts have four places, so six keep the fences exact.
+    quart = quart.select(*group_cols, *[F.col(q).cast("decimal(30,6)").alias(q) for q in ("q1", "median", "q3")])
+    iqr = (F.col("q3") - F.col("q1")) * F.lit(Decimal("1.5"))
     return quart.select(
-        *group_cols, "q1", "median", "q3", (F.col("q1") - F.lit(1.5) * iqr).alias("low_fence"), (F.col("q3") + F.lit(1.5) * iqr).alias("high_fence")
+        *group_cols, "q1", "median", "q3", (F.col("q1") - iqr).alias("low_fence"), (F.col("q3") + iqr).alias("high_fence")
     )
 
 
@@ -100,7 +104,7 @@ def box_statistics(df: DataFrame, value: str, group_cols: Sequence[str]) -> Data
     inside the box.  Quartiles, whiskers and outliers all come from one
     histogram per group, so the rows are scanned once.
     """
-    hist = value_histogram(df, value, group_cols)
+    hist = materialize(value_histogram(df, value, group_cols))
     fences = box_fences(hist, value, group_cols, count_col="_n")
     v = F.col(value)
     inside_low = v >= F.col("low_fence")
@@ -125,7 +129,12 @@ def box_statistics(df: DataFrame, value: str, group_cols: Sequence[str]) -> Data
 
 
 def box_outliers(df: DataFrame, value: str, group_cols: Sequence[str]) -> DataFrame:
-    """The rows of ``df`` whose value lies strictly outside their group's fences."""
-    fences = box_fences(value_histogram(df, value, group_cols), value, group_cols, count_col="_n").select(*group_cols, "low_fence", "high_fence")
+    """The rows of ``df`` whose value lies strictly outside their group's fences.
+
+    There is one pair of fences per group; unless groups number in the millions they
+    are sent to the rows, so that a group holding most rows isn't gathered.
+    """
+    hist = materialize(value_histogram(df, value, group_cols))
+    fences = materialize(box_fences(hist, value, group_cols, count_col="_n").select(*group_cols, "low_fence", "high_fence"))
     v = F.col(value)
-    return df.join(fences, on=list(group_cols)).where((v < F.col("low_fence")) | (v > F.col("high_fence"))).select(*df.columns)
+    return df.join(broadcast_if_small(fences), on=list(group_cols)).where((v < F.col("low_fence")) | (v > F.col("high_fence"))).select(*df.columns)

@@ -15,6 +15,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CONF = "spark.checkpoint.dir"
 
@@ -60,13 +61,9 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "ordersight", job)
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least the cluster's parallelism, for CPU-heavy per-row work.
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` narrow rows; else left to a shuffle join.
 
-    Large inputs already arrive in many splits and are left alone; a small
-    table stored as one row group would otherwise be parsed by one task.
+    Counting stops at the limit; pass a table that is cheap to read twice.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -31,9 +31,9 @@ from ordersight.operators.ordering import (
     value_counts_with_prefix,
 )
 
-# Customers sharing one revenue beyond this many are split into hashed
-# sub-groups before numbering, so no task numbers an unbounded tie.
-TIE_SPLIT_ROWS = 100_000
+# Customers sharing one revenue are numbered within ranges of so many ids, so no
+# task numbers an unbounded tie.
+TIE_ID_RANGE = 65_536
 
 # Labels of the dashboard customer value bands, highest first, with the
 # percentile each band starts at; the dash is U+2014.
@@ -125,9 +125,8 @@ def _ranked_customers(totals: DataFrame) -> DataFrame:
     """Customers with rank, percent rank and revenue quartile over all customers.
 
     Ties keep one rank.  For the quartile, customers sharing a revenue that
-    straddles a tile cut are numbered by customer id; a tie larger than
-    ``TIE_SPLIT_ROWS`` is first split by a hash of the id so each task numbers
-    a bounded part.
+    straddles a tile cut are numbered by customer id: counted per range of
+    ``TIE_ID_RANGE`` ids, then numbered inside each range.
     """
     stats = value_counts_with_prefix(totals, "total_revenue")
     rows = F.col("group_rows")
@@ -140,8 +139,7 @@ def _ranked_customers(totals: DataFrame) -> DataFrame:
 
     clear = joined.where(~F.col("_straddles")).withColumn("revenue_quartile", F.col("_first_tile"))
     tied = joined.where(F.col("_straddles"))
-    parts = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(TIE_SPLIT_ROWS))).cast("long")
-    tied = tied.withColumn("_part", F.when(F.col("n") > TIE_SPLIT_ROWS, F.pmod(F.xxhash64("customer_id"), parts)).otherwise(F.lit(0)).cast("long"))
+    tied = tied.withColumn("_part", F.floor(F.col("customer_id").cast("decimal(20,0)") / F.lit(TIE_ID_RANGE)).cast("long"))
     in_part = Window.partitionBy("total_revenue", "_part").orderBy("customer_id")
     tied = tied.withColumn("_index_in_part", F.row_number().over(in_part) - 1)
     part_sizes = tied.groupBy("total_revenue", "_part").agg(F.count(F.lit(1)).alias("_part_rows"))
@@ -421,17 +419,17 @@ def repeat_purchase_rate(orders: DataFrame, days: int = 30) -> DataFrame:
 
     An order is one order id (stored copies of a row are one order).  A
     customer repeats when a second order id is dated at most ``days`` days
-    after their first order date (the same day counts).  The first date is
-    joined back to the customer's orders rather than found with a window, so a
-    customer holding a large share of all orders is split by adaptive
-    execution's skew handling instead of landing in one task.
+    after their first order date (the same day counts).  Orders are counted per
+    customer and day before anything is joined, so a customer with a large share
+    of all orders has no more rows than the calendar has days.
     """
     per_order = orders.groupBy("customer_id", "order_id").agg(F.min("order_date").alias("_d"))
-    first = per_order.groupBy("customer_id").agg(F.min("_d").alias("_first"))
+    per_day = per_order.groupBy("customer_id", "_d").agg(F.count(F.lit(1)).alias("_orders"))
+    first = per_day.groupBy("customer_id").agg(F.min("_d").alias("_first"))
     early = (
-        per_order.join(first, on="customer_id")
+        per_day.join(first, on="customer_id")
         .groupBy("customer_id", "_first")
-        .agg(F.count_if(F.col("_d") <= F.date_add(F.col("_first"), days)).alias("_early"))
+        .agg(F.sum(F.when(F.col("_d") <= F.date_add(F.col("_first"), days), F.col("_orders")).otherwise(0)).alias("_early"))
     )
     cohorts = early.groupBy(month_start(F.col("_first")).alias("cohort_month")).agg(
         F.count(F.lit(1)).alias("customers"), F.count_if(F.col("_early") >= 2).alias("repeat_customers")

@@ -118,13 +118,14 @@ def payment_analysis_view(orders: DataFrame) -> DataFrame:
     """Delivery per payment method against the plain mean of the methods' rates.
 
     Every method group, the null one included, weighs the same in the
-    baseline.  The unrounded rates are kept exact to 18 places before averaging.
+    baseline.  The unrounded rates are kept to 18 places, and what their last place
+    is off by is rounded away before the mean is rounded to one.
     """
     cards = _scorecard(orders, "payment_method")
     everything = Window.partitionBy()
     exact_rate = F.col("delivered_count").cast("decimal(38,18)") / F.col("total_orders").cast("decimal(20,0)")
     mean_rate = F.avg(exact_rate).over(everything)
-    baseline = F.round(mean_rate * F.lit(100), 1)
+    baseline = F.round(F.round(mean_rate * F.lit(100), 12), 1)
     rate = rounded_units(F.col("delivered_count") * 100, F.col("total_orders"), 1)
     return cards.select(
         "payment_method",

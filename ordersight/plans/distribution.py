@@ -9,6 +9,7 @@ from ordersight.functions import measures as M
 from ordersight.functions.dates import year_month
 from ordersight.functions.sql_text import sql_cents, sql_money_mean, sql_percent
 from ordersight.operators.distribution import band_label, box_outliers, box_statistics, equal_width_histogram, label_by_percentiles, value_histogram
+from ordersight.operators.stage import materialize
 from ordersight.operators.sketches import PERCENTILE_ACCURACY, approx_distinct_by, approx_percentiles
 
 # Order value bands, highest first, with the percentile each starts at; the
@@ -50,7 +51,7 @@ def order_value_bands(orders: DataFrame) -> DataFrame:
     Cut-offs and measures come from one histogram of order values (rows and
     delivered rows per value), so the orders are scanned once.
     """
-    hist = value_histogram(orders, "order_value", _d=M.delivered_orders())
+    hist = materialize(value_histogram(orders, "order_value", _d=M.delivered_orders()))
     banded = label_by_percentiles(hist, "order_value", ORDER_VALUE_BANDS, ORDER_VALUE_BASE_BAND, out="value_band", count_col="_n")
     bands = banded.groupBy("value_band").agg(
         F.sum("_n").alias("orders"), F.sum(F.col("order_value") * F.col("_n")).cast("decimal(20,2)").alias("total_revenue"), F.sum("_d").alias("_d")
@@ -109,7 +110,11 @@ WITH q AS (
   SELECT product_category, quantile_cont(CAST(order_value AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(order_value AS DOUBLE), 0.5) AS median,
          quantile_cont(CAST(order_value AS DOUBLE), 0.75) AS q3
   FROM shop_orders GROUP BY product_category
-), f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)"""
+), f AS (
+  SELECT *, CAST(q1 AS DECIMAL(20,4)) - 1.5 * (CAST(q3 AS DECIMAL(20,4)) - CAST(q1 AS DECIMAL(20,4))) AS lo,
+         CAST(q3 AS DECIMAL(20,4)) + 1.5 * (CAST(q3 AS DECIMAL(20,4)) - CAST(q1 AS DECIMAL(20,4))) AS hi
+  FROM q
+)"""
 
 ORDER_VALUE_BOXPLOT_SQL = (
     _BOX_CTE

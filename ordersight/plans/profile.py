@@ -13,6 +13,7 @@ from ordersight.functions import measures as M
 from ordersight.functions.sql_text import sql_percent
 from ordersight.operators.distribution import value_histogram
 from ordersight.operators.ordering import exact_percentiles, linear_bucket
+from ordersight.operators.stage import materialize
 from ordersight.sources.tables import ORDER_COLUMNS
 
 # Ids are dense whole numbers: bucket them linearly, 4096 ids to a bucket.
@@ -78,6 +79,11 @@ def _described(name: str):
     return F.unix_date(F.col(name)) if name == "order_date" else F.col(name)
 
 
+def _exact(name: str):
+    """The column for an exact sum: ids as decimals, whose total can't overflow."""
+    return F.col(name).cast("decimal(20,0)") if name in ("order_id", "customer_id") else _described(name)
+
+
 def summary_statistics(orders: DataFrame) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max of each numeric column.
 
@@ -94,7 +100,7 @@ def summary_statistics(orders: DataFrame) -> DataFrame:
             for name in _DESCRIBED
             for agg in (
                 F.count(_described(name)).alias(f"{name}__count"),
-                (F.sum(_described(name)).cast("double") / F.count(_described(name))).alias(f"{name}__mean"),
+                (F.sum(_exact(name)).cast("double") / F.count(_described(name))).alias(f"{name}__mean"),
                 F.stddev_samp(_described(name).cast("double")).alias(f"{name}__std"),
                 F.min(_described(name)).cast("double").alias(f"{name}__min"),
                 F.max(_described(name)).cast("double").alias(f"{name}__max"),
@@ -115,7 +121,7 @@ def summary_statistics(orders: DataFrame) -> DataFrame:
     long_form = orders.select(
         F.inline(F.array(*[F.struct(F.lit(name).alias("column_name"), _described(name).cast("double").alias("v")) for name in _DESCRIBED]))
     )
-    hist = value_histogram(long_form.where(F.col("v").isNotNull()), "v", ["column_name"])
+    hist = materialize(value_histogram(long_form.where(F.col("v").isNotNull()), "v", ["column_name"]))
     probs = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
     is_id = F.col("column_name").isin("order_id", "customer_id")
     quartiles = exact_percentiles(

@@ -18,6 +18,7 @@ from ordersight.functions.rounding import cents, money_ratio, percent, round_mon
 from ordersight.functions.sql_text import sql_cents, sql_money_mean, sql_percent, sql_units
 from ordersight.operators.distribution import value_histogram
 from ordersight.operators.ordering import exact_percentiles
+from ordersight.operators.stage import materialize
 
 
 def monthly_revenue_trend(orders: DataFrame, window: int = 3) -> DataFrame:
@@ -275,7 +276,7 @@ def revenue_stats(orders: DataFrame) -> DataFrame:
     total and mean, the exact median from its prefix counts, and the standard
     deviation centred on the mean over the histogram rows.
     """
-    hist = value_histogram(orders.where(F.col("order_value").isNotNull()), "order_value")
+    hist = materialize(value_histogram(orders.where(F.col("order_value").isNotNull()), "order_value"))
     weighted = F.col("order_value") * F.col("_n")
     totals = hist.agg(
         F.sum(weighted).cast("decimal(20,2)").alias("total_revenue"),

@@ -40,7 +40,7 @@ def register_views(orders: DataFrame) -> list[str]:
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a result as a CSV folder with a header row."""
-    df.write.option("header", True).csv(path)
+    df.write.option("header", True).option("escape", '"').csv(path)
 
 
 def publish_dashboard_views(orders: DataFrame, out_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def publish_dashboard_views(orders: DataFrame, out_dir: str) -> DataFrame:
     for name in names:
         path = f"{out_dir}/{name}"
         export_csv(spark.table(name), path)
-        exported = spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view_name"), "rows")
+        exported = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view_name"), "rows")
         counts = exported if counts is None else counts.unionByName(exported)
     return counts
 

@@ -38,6 +38,8 @@ def recommended_conf(shuffle_partitions: int = 4000) -> dict[str, str]:
         # Workbooks are about 50 KB each; smaller Arrow batches bound the memory
         # of the Python parsing step.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+        # Checkpointed intermediates go once nothing refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.session.timeZone": "UTC",
     }
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.operators.stage import spread_for_cpu
 from ordersight.sources.tables import ORDER_SCHEMA
 
 # Text patterns accepted for each typed column, after trimming white space.
@@ -64,10 +63,7 @@ def conform_rows(raw: DataFrame, keep_text: bool = False) -> DataFrame:
     """Typed order columns for each raw row, keyed by ``source_file`` and ``row_number``.
 
     With ``keep_text`` the original text cells are kept too, as ``raw_<name>``.
-    Parsing is CPU work per row, so input arriving in fewer splits than the
-    cluster has cores is spread out first.
     """
-    raw = spread_for_cpu(raw)
     typed = [
         whole_number(F.col("order_id"), "bigint").alias("order_id"),
         whole_number(F.col("customer_id"), "bigint").alias("customer_id"),

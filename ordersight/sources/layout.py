@@ -21,13 +21,11 @@ from ordersight.sources.tables import ORDER_COLUMNS, ORDER_SCHEMA
 
 MONTH_COLUMN = "order_month"
 SORT_KEYS = ("order_date", "customer_id")
-# Upper bound on rows per written file, so no file grows without limit.
-MAX_ROWS_PER_FILE = 5_000_000
 
 LAYOUT_SCHEMA = T.StructType(ORDER_SCHEMA.fields + [T.StructField(MONTH_COLUMN, T.DateType())])
 
 
-def write_by_month(orders: DataFrame, path: str, partitions: int | None = None) -> None:
+def write_by_month(orders: DataFrame, path: str, partitions: int | None = None, max_rows_per_file: int = 5_000_000) -> None:
     """Write ``orders`` under ``path`` as ``order_month=YYYY-MM-01`` folders of sorted files."""
     keyed = orders.withColumn(MONTH_COLUMN, month_start(F.col("order_date"))).withColumn("_row", F.monotonically_increasing_id())
     keys = [MONTH_COLUMN, *SORT_KEYS, "order_id", "_row"]
@@ -36,7 +34,7 @@ def write_by_month(orders: DataFrame, path: str, partitions: int | None = None)
         spread.sortWithinPartitions(*keys)
         .drop("_row")
         .write.partitionBy(MONTH_COLUMN)
-        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        .option("maxRecordsPerFile", max_rows_per_file)
         .parquet(path)
     )
 

@@ -32,6 +32,8 @@ _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
 # Day serials count from this date in spreadsheet files.
 SERIAL_EPOCH = "1899-12-30"
+# Serial of 9999-12-31, the last date a sheet can hold.
+LAST_SERIAL = 2_958_465
 
 PARSED_SCHEMA = T.StructType(
     [T.StructField("source_file", T.StringType()), T.StructField("row_number", T.IntegerType())]
@@ -133,8 +135,9 @@ def sheet_rows(path: str, content: bytes) -> list[tuple]:
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cols: dict[str, list] = {f.name: [] for f in _ARROW_SCHEMA}
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+        for path, content in zip(batch.column("path"), batch.column("content")):
+            path, content = path.as_py(), content.as_py()
+            cols: dict[str, list] = {f.name: [] for f in _ARROW_SCHEMA}
             try:
                 rows = sheet_rows(path, content)
                 error = None
@@ -154,7 +157,7 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     cols[c].append(t)
                 cols["_date_is_number"].append(date_is_number)
                 cols["_error"].append(None)
-        yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
+            yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
 
 
 def parse_workbooks(files: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -169,9 +172,13 @@ def parse_workbooks(files: DataFrame, partitions: int | None = None) -> DataFram
 
 
 def workbook_rows(parsed: DataFrame) -> DataFrame:
-    """One text row per sheet row of the readable files; date serials given as ``YYYY-MM-DD``."""
-    serial_day = F.date_add(F.lit(SERIAL_EPOCH).cast("date"), F.floor(F.col("order_date").try_cast("double")).cast("int"))
-    order_date = F.when(F.col("_date_is_number"), F.date_format(serial_day, "yyyy-MM-dd")).otherwise(F.col("order_date"))
+    """One text row per sheet row of the readable files; date serials given as ``YYYY-MM-DD``.
+
+    A number too large or small for a date stays as the cell has it.
+    """
+    serial = F.col("order_date").try_cast("double")
+    serial_day = F.date_add(F.lit(SERIAL_EPOCH).cast("date"), F.floor(F.when(serial.between(0, LAST_SERIAL), serial)).cast("int"))
+    order_date = F.when(F.col("_date_is_number") & serial.between(0, LAST_SERIAL), F.date_format(serial_day, "yyyy-MM-dd")).otherwise(F.col("order_date"))
     cols = [F.col("source_file"), F.col("row_number")] + [order_date.alias(c) if c == "order_date" else F.col(c) for c in ORDER_COLUMNS]
     return parsed.where(F.col("_error").isNull()).select(*cols)
 

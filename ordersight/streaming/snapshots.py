@@ -23,6 +23,16 @@ def source_key(folder: str) -> str:
     return hashlib.sha1(folder.encode()).hexdigest()[:12]
 
 
+def source_version(spark: SparkSession, path: str) -> str:
+    """A short name for a stored file as it is now: its path, length and time of change.
+
+    A stream keyed by it starts anew when the file is replaced.
+    """
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(target)
+    return source_key(f"{path}:{status.getLen()}:{status.getModificationTime()}")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

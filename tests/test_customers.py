@@ -71,14 +71,16 @@ def test_quartile_tiles_uneven(spark):
         assert [q for _, q in got] == expected, n
 
 
-def test_big_tie_straddling_cuts_is_split(spark, monkeypatch):
-    monkeypatch.setattr(C, "TIE_SPLIT_ROWS", 3)
+def test_tie_straddling_cuts_is_numbered_by_id(spark, monkeypatch):
+    monkeypatch.setattr(C, "TIE_ID_RANGE", 3)
     amounts = {i: "5.00" for i in range(20)}
     amounts.update({100: "9.00", 101: "1.00"})
     orders = _spend(spark, amounts)
     ranked = C.customer_ltv_ranking(orders).collect()
     quartiles = sorted(r.revenue_quartile for r in ranked)
     assert quartiles == [1] * 6 + [2] * 6 + [3] * 5 + [4] * 5
+    tied = [r.revenue_quartile for r in sorted(ranked, key=lambda r: r.customer_id) if r.total_revenue == Decimal("5.00")]
+    assert tied == sorted(tied)
     assert {r.revenue_rank for r in ranked if r.total_revenue == Decimal("5.00")} == {2}
     summary = {r.revenue_quartile: r.customers for r in C.ltv_quartile_summary(orders).collect()}
     assert summary == {1: 6, 2: 6, 3: 5, 4: 5}

@@ -122,3 +122,17 @@ def test_approx_bands_consistent_with_their_cut_offs(spark, request, which):
         where = " AND ".join(cond) or "TRUE"
         n, total = con.execute(f"SELECT count(*), sum(order_value) FROM read_parquet('{path}') WHERE {where}").fetchall()[0]
         assert r.orders == n and r.total_revenue == total
+
+
+def test_value_on_the_fence_is_no_outlier(spark):
+    values = ["1.00", "48.63", "48.63", "90.00", "130.79", "130.79", "254.03"]
+    orders = orders_of(spark, [dict(order_id=i, order_value=Decimal(v)) for i, v in enumerate(values)])
+    box = X.order_value_boxplot(orders).first()
+    assert (box.q1, box.q3, box.whisker_high, box.outliers) == (48.63, 130.79, 254.03, 0)
+    assert X.order_value_outliers(orders).count() == 0
+
+
+def test_mean_of_very_large_ids(spark):
+    ids = [5 * 10**18, 5 * 10**18 + 2]
+    rows = {r.column_name: r for r in P.summary_statistics(orders_of(spark, [dict(order_id=i) for i in ids])).collect()}
+    assert rows["order_id"].mean == float(5 * 10**18 + 1)
