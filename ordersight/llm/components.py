@@ -1,4 +1,4 @@
-"""Connected components of a graph held in a Spark table, and size-checked broadcasts."""
+"""Connected components of a graph held in a Spark table."""
 
 from __future__ import annotations
 
@@ -31,8 +31,3 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first())
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """``df`` marked for broadcast if it has no more than ``max_rows`` narrow rows; else left to a shuffle join."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
