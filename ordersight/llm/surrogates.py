@@ -171,7 +171,10 @@ def pseudonymise(text: Column | str, key: str) -> Column:
 
     @F.arrow_udf("text string, n_replaced bigint")
     def replaced(column: pa.Array) -> pa.Array:
-        rows = [(None, 0) if t is None else replace_entities(t, secret) for t in column.to_pylist()]
-        return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64())], ["text", "n_replaced"])
+        parts = []
+        for at in range(0, max(len(column), 1), 256):  # few texts at a time as Python strings
+            rows = [(None, 0) if t is None else replace_entities(t, secret) for t in column.slice(at, 256).to_pylist()]
+            parts.append(pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64())], ["text", "n_replaced"]))
+        return pa.concat_arrays(parts)
 
     return replaced(text)
