@@ -155,7 +155,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10)
         .filter((start >= F.col("first")) & (start + F.col("size") <= F.col("n_words")))
         .filter(F.array_join(words, " ") == F.col("window"))
         .select("row", start.alias("start"), (start + F.col("size")).alias("end"), "window").distinct()
-    )
+    )
 
     covered = F.max("end").over(Window.partitionBy("row").orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
     hit = F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.coalesce(covered, F.lit(0))))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordersight.llm import (
     decontamination, fingerprints, language_id, language_model, licences, mixing, nearest, repeated_text, surrogates, toxicity,
-)
+)
 
 #: Session setting with the secret that surrogates depend on.  Without it each run draws its own.
 SURROGATE_KEY = "spark.ordersight.surrogateKey"

@@ -226,4 +226,4 @@ def score(documents: DataFrame, model: NgramModel) -> DataFrame:
     return texts.join(sums, "row", "left").select(
         "others.*", "s.n_tokens", (F.col("s.n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         (F.col("s.base") + extra).alias("base_score"), (F.col("s.walked") + extra).alias("score"),
-    )
+    )

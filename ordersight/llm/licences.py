@@ -53,7 +53,7 @@ WEIGHTS = {
     "mit": 0.2, "bsd": 0.2, "isc": 0.2, "apache": 0.2, "bsl": 0.2, "zlib": 0.2, "cc-by": 0.2,
     "mpl": 0.5, "lgpl": 0.5, "epl": 0.5, "gpl": 0.7, "agpl": 0.8, "cc-by-sa": 0.7,
     "cc-by-nc": 1.0, "cc-by-nd": 1.0, "proprietary": 1.0,
-}
+}
 UNKNOWN_WEIGHT = 0.5
 
 TAG = "spdx license identifier"

@@ -146,7 +146,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, orderings: int = ORDERING
         data.select("ordering", "range", "point", "v").groupBy("ordering", "range")
         .cogroup(queries.select(*[F.col(c).alias(f"q_{c}") for c in ("ordering", "range", "query", "v")]).groupBy("q_ordering", "q_range"))
         .applyInArrow(_search(k + 1), "query bigint, point bigint, score double")
-    )
+    )
     by_query = Window.partitionBy("query").orderBy(F.desc("score"), "point")
     best = materialize(pairs.distinct().withColumn("n", F.row_number().over(by_query)).filter(F.col("n") <= k + 1).join(points.select("point", "ids"), "point"))
     ids = F.array_sort(F.flatten(F.collect_list(F.transform("ids", lambda i: F.struct((-F.col("score")).alias("minus"), i.alias("vec_id"))))))

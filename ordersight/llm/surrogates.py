@@ -42,7 +42,7 @@ ALPHABETS = [
     "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ",
     "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
     "áàâäãåçéèêëíìîïñóòôöõúùûü", "ÁÀÂÄÃÅÇÉÈÊËÍÌÎÏÑÓÒÔÖÕÚÙÛÜ",
-]
+]
 _PLACE = {c: (a, i) for a in ALPHABETS for i, c in enumerate(a)}
 _OCTETS = [range(10), range(10, 100), range(100, 256)]
 _OCTET_PLACE = {str(n): ([*map(str, same_length)], i) for same_length in _OCTETS for i, n in enumerate(same_length)}
