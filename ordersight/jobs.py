@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersight.plans import customers, delivery, distribution, model, profile, revenue, views
+from ordersight.plans import customers, delivery, distribution, forecast, hotspots, model, profile, retention, revenue, views
 from ordersight.operators.stage import job_dir, materialize, new_output_dir
-from ordersight.sources import conform, ingest, jdbc, layout, load, validate, workbooks
+from ordersight.sources import conform, history, ingest, jdbc, layout, load, validate, workbooks
 from ordersight.sources.tables import read_orders, read_raw_rows, read_workbook_files, register_order_table, table_path
 from ordersight.streaming import aggregates as streams
 from ordersight.streaming.snapshots import source_key, source_version
@@ -192,8 +192,9 @@ def order_data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return validate.quality_report(_checked_raw_rows(spark, tables_dir))
 
 
-def load_order_table(spark: SparkSession, tables_dir: str, table: str = "shop_order_table") -> DataFrame:
-    """Load the stored raw rows into the order table kept under the shared folder."""
+def load_order_table(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Load the stored raw rows into an order table kept under the shared folder, by default one per source folder."""
+    table = table or f"shop_order_table_{source_key(tables_dir)}"
     root = job_dir(spark, "tables")
     return load.load_orders(
         spark, read_raw_rows(spark, tables_dir), table, f"{root}/{table}", f"{table}_quarantine", f"{root}/{table}_quarantine"
@@ -207,8 +208,9 @@ def read_order_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workbooks.workbook_rows(parsed)
 
 
-def workbook_order_ingest(spark: SparkSession, tables_dir: str, table: str = "shop_order_table_from_workbooks") -> DataFrame:
-    """Ingest the stored workbook listing into the order table kept under the shared folder."""
+def workbook_order_ingest(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Ingest the stored workbook listing into an order table kept under the shared folder, by default one per source folder."""
+    table = table or f"shop_order_table_from_workbooks_{source_key(tables_dir)}"
     return ingest.ingest_workbooks(spark, read_workbook_files(spark, tables_dir), table, f"{job_dir(spark, 'tables')}/{table}")
 
 
@@ -267,3 +269,36 @@ def delivery_failure_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeat_purchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.repeat_purchase_rate(read_orders(spark, tables_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.customer_rfm_scores(read_orders(spark, tables_dir))
+
+
+def revenue_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.revenue_change_drivers(read_orders(spark, tables_dir))
+
+
+def reorder_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.reorder_after_failure(read_orders(spark, tables_dir))
+
+
+def customer_reorder_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.customer_reorder_forecast(read_orders(spark, tables_dir))
+
+
+def delivery_failure_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotspots.delivery_failure_hotspots(read_orders(spark, tables_dir))
+
+
+def failed_delivery_case_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the stored orders as month folders, then look up all orders of customers with a recent failed delivery there."""
+    path = f"{new_output_dir(spark, 'failed_delivery_case_files')}/orders"
+    layout.write_by_month(read_orders(spark, tables_dir), path)
+    return layout.orders_of_failed_customers(spark, path)
+
+
+def order_export_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep every version of each order that the stored workbooks report, one history table per source folder."""
+    table = f"shop_order_history_{source_key(tables_dir)}"
+    return history.keep_order_history(spark, read_workbook_files(spark, tables_dir), table, f"{job_dir(spark, 'tables')}/{table}")

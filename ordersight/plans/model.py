@@ -74,7 +74,9 @@ def held_out_auc(model: PipelineModel, orders: DataFrame) -> float:
 
 
 def failure_factors(model: PipelineModel, orders: DataFrame) -> DataFrame:
-    """The learned weight of each trait value: positive raises failure odds, with the odds ratio.
+    """The learned weight of each trait value, its odds ratio, and the orders and failures it rests on.
+
+    A positive weight raises the odds of failure.
 
     Weights are named from the feature vector's attribute metadata, which the
     encoders write, so names always line up with vector positions.
@@ -88,9 +90,25 @@ def failure_factors(model: PipelineModel, orders: DataFrame) -> DataFrame:
         full = names.get(i, str(i))
         trait = next((c for c in (*_CATEGORICAL, "log_order_value") if full.startswith(c)), full)
         value = full[len(trait) + len("_vec_"):] if full.startswith(f"{trait}_vec_") else full
-        rows.append((trait, value, float(w)))
+        if value != "__unknown":  # the encoders' place for values not seen in training
+            rows.append((trait, value, float(w)))
     df = spark.createDataFrame(rows, "trait string, value string, weight double")
-    return df.select("trait", "value", "weight", F.exp("weight").alias("odds_ratio")).orderBy(F.desc("weight"))
+    columns = {"product_category": "_category", "payment_method": "_payment"}
+    held = [F.struct(F.lit(c).alias("trait"), F.col(columns.get(c, c)).alias("value")) for c in _CATEGORICAL]
+    held.append(F.struct(F.lit("log_order_value").alias("trait"), F.lit("log_order_value").alias("value")))
+    combined = order_traits(orders).groupBy(*[columns.get(c, c) for c in _CATEGORICAL]).agg(
+        F.count("label").alias("_orders"), F.sum("label").cast("long").alias("_failed")
+    )
+    evidence = (
+        combined.select(F.inline(F.array(*held)), "_orders", "_failed")
+        .groupBy("trait", "value")
+        .agg(F.sum("_orders").alias("orders"), F.coalesce(F.sum("_failed"), F.lit(0)).alias("failed_deliveries"))
+    )
+    return (
+        df.join(evidence, on=["trait", "value"], how="left")
+        .select("trait", "value", "weight", F.exp("weight").alias("odds_ratio"), "orders", "failed_deliveries")
+        .orderBy(F.desc("weight"))
+    )
 
 
 def delivery_failure_model(orders: DataFrame) -> DataFrame:

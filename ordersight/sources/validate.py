@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordersight.operators.stage import materialize
 from ordersight.sources.conform import CONFORMED_ROWS_CTE
 from ordersight.sources.tables import CATEGORY_MAX_CHARS, ORDER_COLUMNS, PAYMENT_METHOD_MAX_CHARS
 
@@ -61,16 +62,22 @@ def _failed_rules(rules: list[tuple[str, Column]]) -> Column:
     return F.filter(flagged, lambda x: x.isNotNull())
 
 
+def rows_with_failures(conformed: DataFrame) -> DataFrame:
+    """Conformed rows with ``failed_rules``, the sorted names of the rules each row breaks by itself."""
+    return conformed.withColumn("failed_rules", F.array_sort(_failed_rules(row_rules())))
+
+
 def checked_rows(conformed: DataFrame) -> DataFrame:
-    """Conformed rows with ``failed_rules``, the sorted names of the rules each row breaks.
+    """Conformed rows with ``failed_rules``, the sorted names of all rules each row breaks, conflicts included.
 
     Conflicts are found among rows passing every per-row rule: per order id,
     the smallest and largest of the seven values differ only if two passing
-    rows differ.  That per-id aggregate is map-side combined; joining it back
-    is a skewed join that adaptive execution splits if one id is hot.
+    rows differ.  That per-id aggregate is map-side combined.  Only passing rows
+    are joined back to it, so the many rows without a readable id meet no join.
+    The rows are conformed once and checkpointed.
     """
-    with_rules = conformed.withColumn("_row_failures", _failed_rules(row_rules()))
-    clean = with_rules.where(F.size("_row_failures") == 0)
+    rows = materialize(rows_with_failures(conformed))
+    clean = rows.where(F.size("failed_rules") == 0)
     values = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
     conflicts = (
         clean.groupBy("order_id")
@@ -78,10 +85,9 @@ def checked_rows(conformed: DataFrame) -> DataFrame:
         .where(~F.col("_lo").eqNullSafe(F.col("_hi")))
         .select("order_id", F.lit(True).alias("_conflict"))
     )
-    joined = with_rules.join(conflicts, on="order_id", how="left")
-    conflict_flag = (F.size("_row_failures") == 0) & F.coalesce(F.col("_conflict"), F.lit(False))
-    failed = F.array_sort(F.when(conflict_flag, F.array_union(F.col("_row_failures"), F.array(F.lit(CONFLICT_RULE)))).otherwise(F.col("_row_failures")))
-    return joined.withColumn("failed_rules", failed).drop("_row_failures", "_conflict")
+    failed = F.when(F.col("_conflict"), F.array(F.lit(CONFLICT_RULE))).otherwise(F.col("failed_rules"))
+    compared = clean.join(conflicts, on="order_id", how="left").withColumn("failed_rules", failed).drop("_conflict")
+    return rows.where(F.size("failed_rules") > 0).unionByName(compared)
 
 
 def quarantine(checked: DataFrame) -> DataFrame:
