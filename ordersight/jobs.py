@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordersight.plans import customers, delivery, distribution, forecast, hotspots, model, profile, retention, revenue, views
 from ordersight.operators.stage import job_dir, materialize, new_output_dir
 from ordersight.sources import conform, history, ingest, jdbc, layout, load, validate, workbooks
-from ordersight.sources.tables import read_orders, read_raw_rows, read_workbook_files, register_order_table, table_path
+from ordersight.sources.tables import read_orders, read_raw_rows, read_workbook_files, table_path
 from ordersight.streaming import aggregates as streams
 from ordersight.streaming.snapshots import source_key, source_version
 
@@ -252,8 +252,21 @@ def order_table_jdbc_roundtrip(spark: SparkSession, tables_dir: str) -> DataFram
 
 def publish_dashboard_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the dashboard views over the stored orders and export them as CSV under a fresh run folder."""
-    table = f"shop_orders_{source_key(tables_dir)}"
-    return views.publish_dashboard_views(register_order_table(spark, table, tables_dir), new_output_dir(spark, "publish_dashboard_views"))
+    return views.publish_dashboard_views(spark, views.stored_file(table_path(tables_dir, "shop_orders")), new_output_dir(spark, "publish_dashboard_views"))
+
+
+def dashboard_database_build(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Load the stored workbooks into a database with the dashboard views, by default one per source folder.
+
+    Returns what each view shows to another session.  Other applications see the database if
+    the session's catalog is one that they share.
+    """
+    database = database or f"shop_dashboard_{source_key(tables_dir)}"
+    location = f"{job_dir(spark, 'databases')}/{database}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    ingest.ingest_workbooks(spark, read_workbook_files(spark, tables_dir), f"{database}.shop_orders", f"{location}/shop_orders")
+    views.register_views(spark, f"{database}.shop_orders", database)
+    return views.view_totals(spark.newSession(), database)
 
 
 def delivery_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:

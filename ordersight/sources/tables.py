@@ -76,17 +76,3 @@ def read_raw_rows(spark: SparkSession, tables_dir: str, name: str = "raw_order_r
 def read_workbook_files(spark: SparkSession, tables_dir: str, name: str = "order_workbooks") -> DataFrame:
     """A listing of workbook files with their bytes, as a binary file source gives."""
     return spark.read.schema(WORKBOOK_FILE_SCHEMA).parquet(table_path(tables_dir, name))
-
-
-def register_order_table(spark: SparkSession, name: str, tables_dir: str, file_name: str = "shop_orders.parquet") -> DataFrame:
-    """Expose a stored order file as an external catalog table, listed afresh.
-
-    Loads through Spark show in views over the table at once.  Files that another
-    program replaces show after the table is registered again.
-    """
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ORDER_SCHEMA.fields)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet OPTIONS (path '{tables_dir}', pathGlobFilter '{file_name}')"
-    )
-    spark.catalog.refreshTable(name)
-    return spark.table(name)

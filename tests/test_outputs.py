@@ -7,7 +7,7 @@ import pytest
 
 from ordersight.plans import customers, delivery, revenue, views
 from ordersight.sources import jdbc, layout
-from ordersight.sources.tables import ORDER_COLUMNS, read_orders
+from ordersight.sources.tables import read_orders, table_path
 from tests.compare import assert_same, normalised
 from tests.test_delivery import orders_of
 
@@ -63,7 +63,7 @@ def test_jdbc_round_trip_keeps_values(spark, odd_dir):
 
 def test_publish_views_and_csv(spark, tmp_path, small_dir):
     orders = read_orders(spark, small_dir)
-    counts = {r.view_name: r.rows for r in views.publish_dashboard_views(orders, str(tmp_path / "csv")).collect()}
+    counts = {r.view_name: r.rows for r in views.publish_dashboard_views(spark, views.stored_file(table_path(small_dir, "shop_orders")), str(tmp_path / "csv")).collect()}
     assert set(counts) == {"v_revenue_trend", "v_category_scorecard", "v_delivery_heatmap", "v_payment_analysis", "v_customer_cohort", "v_customer_ltv_segments", "v_kpi_summary"}
     assert counts["v_kpi_summary"] == 1
     assert counts["v_revenue_trend"] == revenue.monthly_revenue_trend(orders).count()
@@ -82,19 +82,53 @@ def test_views_read_the_current_table(spark, tmp_path):
     name = f"orders_{uuid.uuid4().hex[:8]}"
     load.create_order_table(spark, name, str(tmp_path / name))
     load.replace_contents(orders_of(spark, [dict(order_id=1)]), name)
-    views.register_views(spark.table(name))
+    views.register_views(spark, name)
     assert spark.table("v_kpi_summary").first().total_orders == 1
     load.replace_contents(orders_of(spark, [dict(order_id=2), dict(order_id=3)]), name)
     assert spark.table("v_kpi_summary").first().total_orders == 2
     assert spark.table("v_customer_ltv_segments").count() == 1
 
 
-def test_stored_file_as_catalog_table(spark, small_dir):
-    from ordersight.sources.tables import register_order_table
+@pytest.mark.parametrize("which", ["odd_dir", "small_dir"])
+def test_views_equal_the_analyses(spark, request, which):
+    tables = request.getfixturevalue(which)
+    orders = read_orders(spark, tables)
+    views.register_views(spark, views.stored_file(table_path(tables, "shop_orders")))
+    expected = {
+        "v_revenue_trend": revenue.monthly_revenue_trend(orders).withColumnRenamed("revenue_3m_rolling_avg", "rolling_avg_3m"),
+        "v_category_scorecard": delivery.category_scorecard(orders),
+        "v_delivery_heatmap": delivery.delivery_failure_heatmap(orders),
+        "v_payment_analysis": delivery.payment_analysis_view(orders),
+        "v_customer_cohort": customers.cohort_retention(orders),
+        "v_customer_ltv_segments": customers.customer_ltv_segments(orders),
+        "v_kpi_summary": delivery.kpi_summary(orders),
+    }
+    assert list(expected) == list(views.DASHBOARD_VIEWS)
+    for name, analysis in expected.items():
+        view = spark.table(name)
+        assert view.dtypes == analysis.dtypes, name
+        assert _multiset(view) == _multiset(analysis), name
+
+
+def test_views_of_an_empty_table(spark):
+    orders_of(spark, []).createOrReplaceTempView("no_orders")
+    views.register_views(spark, "no_orders")
+    assert tuple(spark.table("v_kpi_summary").first()) == (0, 0) + (None,) * 5
+    assert all(spark.table(name).isEmpty() for name in views.DASHBOARD_VIEWS if name != "v_kpi_summary")
+
+
+def test_dashboard_database_serves_other_sessions(spark, small_dir):
+    from ordersight import jobs
+    from ordersight.sources import load
 
-    t = register_order_table(spark, f"shop_{uuid.uuid4().hex[:8]}", small_dir)
-    assert t.count() == read_orders(spark, small_dir).count()
-    assert [f.name for f in t.schema.fields] == list(ORDER_COLUMNS)
+    name = f"dashboard_{uuid.uuid4().hex[:8]}"
+    first = jobs.dashboard_database_build(spark, small_dir, name).collect()
+    stored = spark.table(f"{name}.shop_orders")
+    assert {r.total_orders for r in first} == {None, stored.count()}
+    assert {r.total_revenue for r in first} == {None, stored.groupBy().sum("order_value").first()[0]}
+    assert jobs.dashboard_database_build(spark, small_dir, name).collect() == first
+    load.replace_contents(orders_of(spark, [dict(order_id=1), dict(order_id=2)]), f"{name}.shop_orders")
+    assert spark.newSession().table(f"{name}.v_kpi_summary").first().total_orders == 2
 
 
 def test_copies_of_one_row_are_split_over_files(spark, tmp_path):

@@ -25,3 +25,11 @@ def test_results_follow_a_replaced_file(spark, tmp_path):
         assert spark.table("v_kpi_summary").first()[0] == orders
         assert [r.orders for r in jobs.revenue_trend_stream(spark, str(tmp_path)).collect()] == [orders]
         assert jobs.kpi_summary_stream(spark, str(tmp_path)).first()[0] == orders
+
+
+def test_published_views_follow_a_replaced_file(spark, tmp_path):
+    _store(spark, tmp_path, 3)
+    jobs.publish_dashboard_views(spark, str(tmp_path)).collect()
+    _store(spark, tmp_path, 50)
+    assert spark.table("v_kpi_summary").first().total_orders == 50
+    assert spark.table("v_customer_ltv_segments").count() == 50
