@@ -21,7 +21,6 @@ equal in ``doc_id`` and text are copies of each other like any other rows.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
