@@ -128,17 +128,15 @@ def _ranked_customers(totals: DataFrame) -> DataFrame:
     straddles a tile cut are numbered by customer id: counted per range of
     ``TIE_ID_RANGE`` ids, then numbered inside each range.
     """
-    stats = value_counts_with_prefix(totals, "total_revenue")
     rows = F.col("group_rows")
-    above = rows - F.col("below") - F.col("n")
-    joined = totals.join(stats, on="total_revenue").withColumn("_above", above)
+    stats = value_counts_with_prefix(totals, "total_revenue").withColumn("_above", rows - F.col("below") - F.col("n"))
     first_tile = tile_of_position(F.col("_above"), rows, 4)
     last_tile = tile_of_position(F.col("_above") + F.col("n") - 1, rows, 4)
-    # Three branches read these rows (untied, tied, tie offsets): compute them once.
-    joined = materialize(joined.withColumn("_first_tile", first_tile).withColumn("_straddles", first_tile != last_tile))
+    stats = materialize(stats.withColumn("revenue_quartile", first_tile).withColumn("_straddles", first_tile != last_tile))
 
-    clear = joined.where(~F.col("_straddles")).withColumn("revenue_quartile", F.col("_first_tile"))
-    tied = joined.where(F.col("_straddles"))
+    clear = totals.join(stats.where(~F.col("_straddles")), on="total_revenue")
+    # four tiles have three cuts, so at most three revenues straddle one
+    tied = totals.join(F.broadcast(stats.where(F.col("_straddles"))), on="total_revenue")
     tied = tied.withColumn("_part", F.floor(F.col("customer_id").cast("decimal(20,0)") / F.lit(TIE_ID_RANGE)).cast("long"))
     in_part = Window.partitionBy("total_revenue", "_part").orderBy("customer_id")
     tied = tied.withColumn("_index_in_part", F.row_number().over(in_part) - 1)
