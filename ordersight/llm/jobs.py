@@ -85,7 +85,7 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How probable each text is under an n-gram model of six sevenths of the documents."""
     documents = _read(spark, tables_dir, "documents")
     model = language_model.train(documents.filter(_fold(7) != 2))
-    scored = language_model.score(documents.select("doc_id", "text", (_fold(7) == 2).alias("held_out")), model)
+    scored = language_model.score(documents.select("doc_id", "text", (_fold(7) == 2).alias("held_out")), model, ~F.col("held_out"))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
 
 

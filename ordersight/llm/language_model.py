@@ -1,13 +1,15 @@
 """Score texts with a smoothed n-gram model held as a weighted backoff automaton.
 
-Every token of the training texts is counted; a text's tokens look their counts up
-by a join, so the vocabulary may grow with the corpus without limit.
+States are contexts of up to two words.  A state has an arc for every word that followed
+it in the training texts, however rarely, and a failure arc to the next shorter context.  With
+c for training counts, the arc from context h to word w has the probability
+(c(hw) + PRIOR * p) / (c(h) + PRIOR), where p is what the shorter context gives w; the failure
+arc has what is left when c(hw) is 0.  So all words together have probability one in any state.
 
-Longer n-grams are kept if they make up a stated share of all tokens.  At most one
-n-gram per share can do so, which bounds the automaton whatever the corpus.  Its states
-are contexts.  A state has an arc for each word seen often after it, with the discounted
-log-probability, and a failure arc to the next shorter context, with the weight that
-the discounts left over.  A text is scored in one pass that carries the state along.
+The automaton grows with the corpus, so no task holds it.  N-grams are dealt into shards by
+hash.  Texts are scored in blocks: a block asks each shard for the counts of its distinct
+n-grams, gets them back in the order asked, and walks its texts over the arcs they make.  As a
+block asks for an n-gram once, common ones burden no shard.
 
 Words are lower-cased (A-Z) and end at white space; each text closes with one end
 token.  Null and empty texts have the end token alone.
@@ -15,29 +17,30 @@ token.  Null and empty texts have the end token alone.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
 from ordersight.llm.tallies import Tally
 from ordersight.llm.text_bytes import LOWER, VISIBLE_BYTES, blocks, find_words, mix
 from ordersight.operators.stage import materialize
 
-#: Words with at least this share of all tokens are looked up in the task; the others by a join.
-COMMON_SHARE = 1e-6
-#: Words with at least this share can be part of longer n-grams.
-CONTEXT_SHARE = 1e-4
-#: Longer n-grams kept: those with at least this share.
-NGRAM_SHARE = 1e-5
-DISCOUNT = 0.75
+#: Weight of the shorter context, in occurrences.
+PRIOR = 4.0
+#: Bytes of text that ask for their n-grams together.
+ASKING_BYTES = 1 << 23
+#: Leading bits of an n-gram's hash that tell it from others; some four bytes each once sorted.
+KEY_BITS = 50
+#: Training tokens per shard.
+SHARD_TOKENS = 1 << 20
 
 _END = mix(np.array([1], np.uint64))[0]
-_ID_BITS = 20
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,172 +61,179 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 @dataclass
-class Vocabulary:
-    """Common words, sorted by hash, with their counts and a number; those that form n-grams have the smallest numbers."""
+class Ngrams:
+    """Hashes of a block's n-grams: ``keys`` has those of one word, then two, then three; ``second`` and ``third`` say which tokens end the longer ones."""
 
-    hashes: np.ndarray
-    counts: np.ndarray
-    numbers: np.ndarray
-    contexts: int
+    keys: np.ndarray
+    begin: np.ndarray
+    second: np.ndarray
+    third: np.ndarray
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The number of each word, -1 for the others."""
-        if not len(self.hashes):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, self.numbers[at], -1)
 
+def _ngrams(data: np.ndarray, offsets: np.ndarray) -> Ngrams:
+    texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
+    parts = [_tokens(d, o) for _, d, o in blocks(texts)]
+    tokens = np.concatenate([t for t, _ in parts])
+    begin = np.concatenate(([0], np.cumsum(np.concatenate([np.diff(b) for _, b in parts]))))
+    place = np.arange(len(tokens)) - np.repeat(begin[:-1], np.diff(begin))
+    second, third = np.flatnonzero(place > 0), np.flatnonzero(place > 1)
+    pairs = np.zeros_like(tokens)
+    pairs[1:] = mix(mix(tokens[:-1] + np.uint64(2)) + tokens[1:])
+    triples = mix(mix(pairs[third - 1] + np.uint64(3)) + tokens[third])
+    return Ngrams(np.concatenate((tokens, pairs[second], triples)) >> np.uint64(64 - KEY_BITS), begin, second, third)
 
-def _count_ngrams(vocabulary: Vocabulary):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = Tally()
+
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers as one run per byte of their width, which leaves long runs of zeros to compression."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(width, -1).T).reshape(-1).view(kind)
+
+
+_MESSAGE = "shard int, block bigint, keys binary, counts binary"
+
+
+def _messages(block: int | None, keys: np.ndarray, counts: np.ndarray | None, shards: int) -> pa.RecordBatch:
+    """Sorted keys, one row per shard that has any."""
+    ends = np.searchsorted((keys >> np.uint64(KEY_BITS - 32)) * np.uint64(shards) >> np.uint64(32), np.arange(shards + 1))
+    used = np.flatnonzero(np.diff(ends)).tolist()
+    part = lambda values, s: values[ends[s] : ends[s + 1]]
+    packed = [_pack(np.diff(part(keys, s), prepend=np.uint64(0))) for s in used]
+    n = [None if counts is None else _pack(part(counts, s).astype(np.uint32)) for s in used]
+    columns = [pa.array(used, pa.int32()), pa.array([block] * len(used), pa.int64()), pa.array(packed, pa.binary()), pa.array(n, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["shard", "block", "keys", "counts"])
+
+
+def _tell(shards: int):
+    """The n-gram counts of training texts."""
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in blocks(batch.column(0)):
-                tokens, begin = _tokens(data, offsets)
-                ids = vocabulary.find(tokens)
-                ids = np.where(ids < vocabulary.contexts, ids, -1) + 1
-                joined = np.ones(len(ids), bool)
-                joined[begin[:-1]] = False
-                pair = joined[1:] & (ids[1:] > 0) & (ids[:-1] > 0)
-                two = ids[:-1] << _ID_BITS | ids[1:]
-                triple = pair[1:] & pair[:-1]
-                tally.add(np.concatenate((two[pair], (ids[:-2] << 2 * _ID_BITS | two[1:])[triple])).astype(np.uint64))
-                if tally.full:
-                    yield from tally.batches()
-        yield from tally.batches()
-
-    return count
+            for _, data, offsets in blocks(batch.column(0), ASKING_BYTES):
+                yield _messages(None, *np.unique(_ngrams(data, offsets).keys, return_counts=True), shards)
 
+    return tell
 
-@dataclass
-class Automaton:
-    """Arcs by ``state << _ID_BITS | word``: (log10 probability, next state).  State 0 is the empty context."""
-
-    arcs: dict[int, tuple[float, int]] = field(default_factory=dict)
-    enter: list[int] = field(default_factory=list)
-    fail: list[int] = field(default_factory=lambda: [0])
-    backoff: list[float] = field(default_factory=lambda: [0.0])
-
-    def walk(self, words: list[int], alone: list[float]) -> float:
-        """Log-probability of a text; ``alone`` holds that of each word without context, 0 for words scored elsewhere."""
-        arcs, enter, fail, backoff = self.arcs, self.enter, self.fail, self.backoff
-        contexts, total, state = len(enter), 0.0, 0
-        for i, word in enumerate(words):
-            while state:
-                arc = arcs.get(state << _ID_BITS | word) if word >= 0 else None
-                if arc:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += backoff[state]
-                state = fail[state]
-            else:
-                total += alone[i]
-                state = enter[word] if 0 <= word < contexts else 0
-        return total
-
-
-def build_automaton(ngrams: dict[int, int], counts: np.ndarray, total: float) -> Automaton:
-    """From counts of bigrams and trigrams and of the context words; ``total`` is the divisor of single words."""
-    followers: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    for key, n in ngrams.items():
-        followers[key >> _ID_BITS].append(((key & ((1 << _ID_BITS) - 1)) - 1, n))
-    made = Automaton()
-    states: dict[int, int] = {}
-    order = sorted(followers)  # single words come before pairs
-    for context in order:
-        states[context] = len(made.fail)
-        made.fail.append(states.get(context & ((1 << _ID_BITS) - 1), 0) if context >> _ID_BITS else 0)
-        made.backoff.append(0.0)
-    made.enter = [states.get(w + 1, 0) for w in range(len(counts))]
-    for context in order:
-        state = states[context]
-        seen = ngrams[context] if context >> _ID_BITS else int(counts[context - 1])
-        kept = shorter = 0.0
-        for word, n in followers[context]:
-            p = (n - DISCOUNT) / seen
-            kept += p
-            lower = made.arcs.get(made.fail[state] << _ID_BITS | word) if made.fail[state] else None
-            shorter += 10 ** lower[0] if lower else (counts[word] + 1) / total
-            following = (context & ((1 << _ID_BITS) - 1)) << _ID_BITS | (word + 1)
-            made.arcs[state << _ID_BITS | word] = (float(np.log10(p)), states.get(following, made.enter[word]))
-        made.backoff[state] = float(np.log10(max(1 - kept, 1e-12) / max(1 - shorter, 1e-12)))
-    return made
+
+def _read(texts: pa.Array, sizes: pa.Array, i: int) -> tuple[np.ndarray, np.ndarray]:
+    offsets = np.concatenate(([0], np.cumsum(np.frombuffer(sizes[i].as_py(), np.int64))))
+    data = pa.decompress(texts[i].as_py(), int(offsets[-1]), "zstd") if offsets[-1] else b""
+    return np.frombuffer(data, np.uint8), offsets
+
+
+def _ask(shards: int):
+    """The distinct n-grams of each block, with their counts in those of its texts that are learned from."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, block in enumerate(batch.column("block").to_pylist()):
+                found = _ngrams(*_read(batch.column("texts"), batch.column("sizes"), i))
+                learned = np.repeat(np.frombuffer(batch.column("learned")[i].as_py(), np.uint8), np.diff(found.begin))
+                if learned.any():
+                    keys, at = np.unique(found.keys, return_inverse=True)
+                    counts = np.bincount(at, np.concatenate((learned, learned[found.second], learned[found.third])))
+                else:
+                    keys, counts = np.unique(found.keys), None
+                yield _messages(block, keys, counts, shards)
+
+    return ask
+
+
+def _answer(messages: pa.Table) -> pa.Table:
+    """For each block that asks a shard, the counts of its n-grams in the order asked."""
+    told, asked = (messages.filter(pc.is_valid(messages[c])) for c in ("counts", "block"))
+    read = lambda packed: np.cumsum(_unpack(packed.as_py(), np.uint64), dtype=np.uint64)
+    keys = np.concatenate([np.zeros(0, np.uint64), *map(read, told["keys"])])
+    counts = np.concatenate([np.zeros(0, np.uint32), *(_unpack(c.as_py(), np.uint32) for c in told["counts"])])
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], np.concatenate(([0], np.cumsum(counts[order], dtype=np.int64)))
+    first = np.flatnonzero(np.concatenate((np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1])))
+    keys, counts = keys[first], np.diff(counts[np.append(first, len(order))])
+    answers = []
+    for packed in asked["keys"]:
+        wanted = read(packed)
+        at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
+        answers.append(_pack(np.where(keys[at] == wanted, counts[at], 0) if len(keys) else np.zeros(len(wanted), np.int64)))
+    return pa.table({"block": asked["block"], "shard": asked["shard"], "counts": pa.array(answers, pa.binary())})
 
 
 @dataclass
 class NgramModel:
-    """``counts`` (``key``, ``n``) has every training token; ``divisor`` is N + V + 1."""
+    """``ngrams`` tells every training n-gram's count to its shard; ``divisor`` is N + V + 1."""
 
-    counts: DataFrame
+    ngrams: DataFrame
+    shards: int
     tokens: int
     divisor: int
-    vocabulary: Vocabulary
-    automaton: Automaton
 
 
-def train(texts: DataFrame, common_share: float = COMMON_SHARE, context_share: float = CONTEXT_SHARE, ngram_share: float = NGRAM_SHARE) -> NgramModel:
+def train(texts: DataFrame) -> NgramModel:
     """Learn from the column ``text``."""
     texts = texts.select("text")
-    counts = materialize(texts.mapInArrow(_count_tokens, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")))
+    counts = texts.mapInArrow(_count_tokens, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    table = counts.filter(F.col("n") >= common_share * total.n).toArrow()
-    hashes, n = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    order = np.lexsort((hashes, -n))
-    numbers = np.empty(len(n), np.int64)
-    numbers[order] = np.arange(len(n))
-    contexts = int((n >= max(2, context_share * total.n)).sum())
-    by_hash = np.argsort(hashes)
-    vocabulary = Vocabulary(hashes[by_hash], n[by_hash], numbers[by_hash], contexts)
-    ngrams = texts.mapInArrow(_count_ngrams(vocabulary), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-    kept = ngrams.filter(F.col("n") >= max(2, ngram_share * total.n)).toArrow()
-    divisor = total.n + total.v + 1
-    automaton = build_automaton(dict(zip(kept["key"].to_pylist(), kept["n"].to_pylist(), strict=True)), n[order][:contexts], divisor)
-    return NgramModel(counts, total.n, divisor, vocabulary, automaton)
+    shards = 1 + total.n // SHARD_TOKENS
+    return NgramModel(texts.mapInArrow(_tell(shards), _MESSAGE), shards, total.n, total.n + total.v + 1)
 
 
 MEASURES = ("n_tokens", "n_known", "base_score", "score")
-_SCORED = "n_tokens bigint, n_known bigint, base double, walked double, rare array<bigint>"
-
-
-def _score(vocabulary: Vocabulary, automaton: Automaton, divisor: int):
-    def score(column: pa.Array) -> pa.Array:
-        alone = np.zeros(len(vocabulary.hashes) + 1)  # the last, for -1, stays 0
-        alone[vocabulary.numbers] = np.log10((vocabulary.counts + 1) / divisor)
-        sizes, known, base, walked, rare, rare_sizes = [], [], [], [], [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
-        for _, data, offsets in blocks(column):
-            tokens, begin = _tokens(data, offsets)
-            ids = vocabulary.find(tokens)
-            single = alone[ids]
-            sizes.append(np.diff(begin))
-            known.append(np.add.reduceat((ids >= 0).astype(np.int64), begin[:-1]))
-            base.append(np.add.reduceat(single, begin[:-1]))
-            rare.append(tokens[ids < 0])
-            rare_sizes.append(sizes[-1] - known[-1])
-            words, values = ids.tolist(), single.tolist()
-            walked.append([automaton.walk(words[s:e], values[s:e]) for s, e in zip(begin[:-1].tolist(), begin[1:].tolist(), strict=True)])
-        together = lambda parts, kind: pa.array(np.concatenate([np.zeros(0, kind), *parts]).astype(kind))
-        lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(rare_sizes)), pa.int32()), pa.array(np.concatenate(rare).view(np.int64)))
-        columns = [together(sizes, np.int64), together(known, np.int64), together(base, float), together(walked, float), lists]
-        return pa.StructArray.from_arrays(columns, [x.split()[0] for x in _SCORED.split(", ")])
-
-    return score
-
-
-def score(documents: DataFrame, model: NgramModel) -> DataFrame:
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block of texts, with the other columns as a list."""
+    for batch in batches:
+        for row, data, offsets in blocks(batch.column("text"), ASKING_BYTES):
+            rows = batch.column("others").slice(row, len(offsets) - 1)
+            others = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)
+            texts = pa.compress(np.ascontiguousarray(data), "zstd", asbytes=True)
+            learned = batch.column("learned").slice(row, len(rows)).to_numpy(zero_copy_only=False).astype(np.uint8)
+            packed = [pa.array([x], pa.binary()) for x in (texts, np.diff(offsets).tobytes(), learned.tobytes())]
+            yield pa.RecordBatch.from_arrays([others, *packed], ["others", "texts", "sizes", "learned"])
+
+
+def _walk(divisor: int):
+    def walk(asking: pa.Table, answers: pa.Table) -> pa.Table:
+        asking = asking.combine_chunks()
+        texts, sizes = asking["texts"].chunk(0), asking["sizes"].chunk(0)
+        found = _ngrams(*_read(texts, sizes, 0))
+        counts = np.concatenate([_unpack(c.as_py(), np.int64) for c in answers.sort_by("shard")["counts"]])
+        counts = counts[np.unique(found.keys, return_inverse=True)[1]]
+        size = found.begin[-1]
+        one, two = counts[:size], np.zeros(size)
+        two[found.second] = counts[size : size + len(found.second)]
+        alone = (one + 1) / divisor
+        p = alone.copy()
+        p[found.second] = (two[found.second] + PRIOR * p[found.second]) / (one[found.second - 1] + PRIOR)
+        p[found.third] = (counts[size + len(found.second) :] + PRIOR * p[found.third]) / (two[found.third - 1] + PRIOR)
+        per_text = lambda values: np.add.reduceat(values, found.begin[:-1])
+        measures = [np.diff(found.begin), per_text((one > 0).astype(np.int64)), per_text(np.log10(alone)), per_text(np.log10(p))]
+        return pa.table([asking["others"].chunk(0).flatten(), *map(pa.array, measures)], ["others", *MEASURES])
+
+    return walk
+
+
+def score(documents: DataFrame, model: NgramModel, learned: Column | None = None) -> DataFrame:
     """``documents`` without ``text`` and with the ``MEASURES`` of each whole text, which replace columns of these names.
 
     ``n_tokens``; ``n_known``, tokens that the training texts have; ``base_score``, the
     sum of log10((c+1)/(N+V+1)) with each token's training count c; and ``score``, the
     model's log10 probability of the text.
+
+    If the training texts are among ``documents``, ``learned`` can say which they are.  Then
+    they tell their n-grams as they ask for them, which saves half of the data moved.
     """
     others = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c not in {"text", *MEASURES}])
-    scored = F.arrow_udf(_score(model.vocabulary, model.automaton, model.divisor), _SCORED)("text")
-    texts = materialize(documents.select(F.monotonically_increasing_id().alias("row"), others.alias("others"), scored.alias("s")))
-    rare = texts.select("row", F.explode("s.rare").alias("key")).join(model.counts, "key", "left")
-    sums = rare.groupBy("row").agg(F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(model.divisor))).alias("rare_base"), F.count("n").alias("rare_known"))
-    extra = F.coalesce("rare_base", F.lit(0.0))
-    return texts.join(sums, "row", "left").select(
-        "others.*", "s.n_tokens", (F.col("s.n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        (F.col("s.base") + extra).alias("base_score"), (F.col("s.walked") + extra).alias("score"),
-    )
+    known = F.lit(False) if learned is None else F.coalesce(learned, F.lit(False))
+    rows = documents.select(others.alias("others"), "text", known.alias("learned"))
+    kind = rows.schema["others"].dataType
+    gathered = rows.mapInArrow(_gather, StructType([StructField("others", ArrayType(kind)), *[StructField(c, BinaryType()) for c in ("texts", "sizes", "learned")]]))
+    asking = materialize(gathered.withColumn("block", F.monotonically_increasing_id()))
+    asked = asking.select("block", "texts", "sizes", "learned").mapInArrow(_ask(model.shards), _MESSAGE)
+    messages = model.ngrams.unionAll(asked) if learned is None else asked
+    answers = messages.groupBy("shard").applyInArrow(_answer, "block bigint, shard int, counts binary")
+    measures = [StructField(m, LongType() if m.startswith("n_") else DoubleType()) for m in MEASURES]
+    scored = asking.drop("learned").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_walk(model.divisor), StructType([StructField("others", kind), *measures]))
+    return scored.select("others.*", *MEASURES)

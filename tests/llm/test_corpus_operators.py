@@ -167,22 +167,43 @@ def test_text_likelihood(documents, texts, nothing):
         own = tokens[r.doc_id]
         assert (r.n_tokens, r.n_known) == (len(own), sum(w in counts for w in own))
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / size) for w in own))
+    fused = language_model.score(documents, model, F.col("doc_id") % 3 != 0).collect()
+    assert {r.doc_id: r.score for r in fused} == pytest.approx({r.doc_id: r.score for r in rows})
     assert language_model.score(nothing, model).count() == 0
     untrained = language_model.score(documents, language_model.train(nothing)).collect()
     assert all(r.score == r.base_score == 0 and r.n_known == 0 for r in untrained)
 
 
+def _probability(counts, before, word, divisor):
+    """Of ``word`` after ``before``, by the definition."""
+    if not before:
+        return (counts[word,] + 1) / divisor
+    prior = language_model.PRIOR
+    return (counts[*before, word] + prior * _probability(counts, before[1:], word, divisor)) / (counts[before] + prior)
+
+
 def test_automaton_probabilities_sum_to_one(spark):
-    texts = spark.createDataFrame([("a b a b a c b a",), ("b a c a b",)] * 20, "text string")
-    model = language_model.train(texts)
-    words, automaton = len(model.vocabulary.counts), model.automaton
-    alone = np.zeros(words)
-    alone[model.vocabulary.numbers] = np.log10((model.vocabulary.counts + 1) / model.divisor)
-    unseen = 1 / model.divisor
-    for before in ([], [0], [1], [0, 1], [1, 0]):
-        given = automaton.walk(before, [alone[w] for w in before])
-        after = lambda word, p: 10 ** (automaton.walk([*before, word], [*(alone[w] for w in before), p]) - given)
-        assert sum(after(w, alone[w]) for w in range(words)) + after(-1, math.log10(unseen)) == pytest.approx(1)
+    lines = ["a b a b a c b a", "b a c a b"] * 20 + ["once only c"]
+    model = language_model.train(spark.createDataFrame([(t,) for t in lines], "text string"))
+    texts = [(*t.split(), None) for t in lines]
+    counts = Counter(t[i : i + n] for t in texts for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    words = {w for t in texts for w in t}
+    for before in ((), ("a",), ("b",), ("a", "b"), ("b", "a"), ("once", "only"), ("a", "new"), ("new",)):
+        assert sum(_probability(counts, before, w, model.divisor) for w in [*words, "unseen"]) == pytest.approx(1)
+    asked = ["a", "b a", "a b c", "b a b a new a", "once only c", "only c", ""]
+    for r in language_model.score(spark.createDataFrame([(t, t) for t in asked], "asked string, text string"), model).collect():
+        own = (*r.asked.split(), None)
+        assert r.score == pytest.approx(sum(math.log10(_probability(counts, own[max(0, i - 2) : i], w, model.divisor)) for i, w in enumerate(own)))
+
+
+def test_rare_ngrams_of_a_large_corpus_count(spark, monkeypatch):
+    """Two words that meet three times among 600,000 tokens predict each other."""
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 100_000)
+    filler = spark.range(3000).select(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(200)), lambda i: F.concat(F.lit("w"), F.pmod(F.hash("id", i), F.lit(5000)))), " ").alias("text"))
+    rare = spark.createDataFrame([("rare pair",)] * 3 + [("pair",), ("rare",)], "text string")
+    model = language_model.train(filler.unionAll(rare))
+    row = language_model.score(spark.createDataFrame([("rare pair",)], "text string"), model).first()
+    assert model.shards > 1 and row.score > row.base_score + 4
 
 
 def test_longer_contexts_predict_better(spark, data_root):
