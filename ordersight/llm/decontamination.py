@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ordersight.llm.tallies import Tally
 from ordersight.llm.text_bytes import LOWER, Words, blocks, find_words, mix
-from ordersight.operators.stage import broadcast_if_small, materialize
+from ordersight.operators.stage import broadcast_if_small, materialize, number_rows
 
 SHINGLE = 3
 #: Slots of the bitmap that lets shingles pass; 1 MB whatever the benchmark's size.
@@ -168,6 +168,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10)
 
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents that hold no whole window of any benchmark item."""
-    found = contamination(documents, benchmark, window).filter("n_hit > 0").select(F.col("doc_id").alias("__hit_id")).distinct()
-    return documents.join(broadcast_if_small(materialize(found)), F.col("doc_id").eqNullSafe(F.col("__hit_id")), "left_anti")
+    """The documents that hold no whole window of any benchmark item; each row is judged by its own text."""
+    rows = number_rows(documents, "__row")
+    found = contamination(rows.select(F.col("__row").alias("doc_id"), "text"), benchmark, window)
+    found = materialize(found.filter("n_hit > 0").select(F.col("doc_id").alias("__row")))
+    return rows.join(broadcast_if_small(found), "__row", "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])

@@ -26,7 +26,7 @@ from xxhash import xxh64_intdigest
 
 from ordersight.llm.components import connected_components
 from ordersight.llm.text_bytes import utf8
-from ordersight.operators.stage import materialize
+from ordersight.operators.stage import materialize, number_rows
 
 #: Fingerprints in a tile, on average at most.
 TILE = 8192
@@ -111,26 +111,33 @@ def near_links(fingerprints: DataFrame, max_distance: int, tile: int = TILE) ->
     return spread.mapInArrow(_link_tiles(max_distance), "a bigint, b bigint")
 
 
+def _first_of_groups(marked: DataFrame, order: Column | str, max_distance: int) -> DataFrame:
+    """``(fingerprint, component_id)``: the smallest ``order`` that links reach from each fingerprint."""
+    nodes = materialize(marked.groupBy("fingerprint").agg(F.min(order).alias("first_id")))
+    roots = connected_components(near_links(nodes, max_distance))
+    rooted = nodes.join(roots, nodes.fingerprint == roots.node, "left").select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return rooted.join(smallest, "root").select("fingerprint", "component_id")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every document.
 
     ``component_id`` is the smallest ``doc_id`` that links reach from the document, itself included.
     """
     marked = materialize(documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
-    nodes = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(near_links(nodes, max_distance))
-    rooted = nodes.join(roots, nodes.fingerprint == roots.node, "left").select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(smallest, "root").select("fingerprint", "component_id")
+    groups = _first_of_groups(marked, "doc_id", max_distance)
     return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_each(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """The documents without near duplicates: of each group, the one with the smallest ``doc_id``.
 
-    Rows that repeat a ``doc_id`` count as one document, of which one row stays.
-    Documents without a ``doc_id`` stay only if their group has none with one.
+    One row of every group stays, also where different texts share a ``doc_id`` or have none.
+    A document without a ``doc_id`` stays only if its group has none with one.
     """
-    groups = near_duplicates(documents, shingle_words, max_distance)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__kept_id")).distinct()
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    rows = number_rows(documents, "__row")
+    marked = materialize(rows.select("__row", "doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    kept = _first_of_groups(marked, order, max_distance).select("component_id.__row").distinct()
+    return rows.join(kept, "__row", "left_semi").select(*[F.col(f"`{c}`") for c in documents.columns])

@@ -56,6 +56,14 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+def number_rows(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a key of its own for every row in the column ``name``, written once so that the keys stay."""
+    numbered = df.withColumn(name, F.monotonically_increasing_id())
+    path = new_output_dir(df.sparkSession, "numbered_rows")
+    numbered.write.parquet(path)
+    return df.sparkSession.read.schema(numbered.schema).parquet(path)
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
     """The stable folder of a job whose state must outlive one run (tables, stream state)."""
     return os.path.join(shared_root(spark), "ordersight", job)

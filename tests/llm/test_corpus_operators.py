@@ -114,6 +114,19 @@ def test_near_duplicates(documents, texts, nothing):
     assert fingerprints.near_duplicates(nothing).count() == 0
 
 
+def test_rows_without_an_id_of_their_own_are_kept(spark):
+    """Invented texts: different ones share an id or have none."""
+    r = random.Random(8)
+    texts = [" ".join(str(r.randrange(10**6)) for _ in range(60)) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (None, texts[4]), (7, texts[5])]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = fingerprints.keep_one_each(table).collect()
+    assert sorted((r.text, r.doc_id or 0) for r in kept) == sorted(zip(texts, [0, 0, 7, 7, 8, 7], strict=True))
+    leaked = spark.createDataFrame([(1, texts[0]), (2, texts[2])], "item_id bigint, text string")
+    clean = decontamination.without_contaminated(table, leaked).collect()
+    assert sorted(r.text for r in clean) == sorted(t for _, t in rows if t not in (texts[0], texts[2]))
+
+
 def test_tiles_lose_no_link(spark):
     r = random.Random(3)
     seeds = [r.getrandbits(64) for _ in range(30)]
