@@ -16,11 +16,12 @@ from ordersight.operators.stage import new_output_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are in no language: null, empty or without a letter.  Missing labels are filled in."""
+    """Drop texts that are in no language: null, empty or without a letter.  Missing labels are filled in,
+    unless no document has one to learn from."""
     model = language_id.train(docs)
-    found = docs.withColumn("__language", language_id.predict("text", model))
-    found = found.withColumn("lang", F.coalesce("lang", "__language.lang_pred"))
-    return found.filter(F.col("__language.lang_pred") != language_id.UNKNOWN).select(docs.columns)
+    found = docs.withColumns({"__language": language_id.predict("text", model), "__letters": language_id.has_letters("text")})
+    found = found.withColumn("lang", F.coalesce("lang", F.nullif("__language.lang_pred", F.lit(language_id.UNKNOWN))))
+    return found.filter("__letters").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

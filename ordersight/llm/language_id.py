@@ -103,6 +103,16 @@ def _letters(column: pa.Array) -> np.ndarray:
     return found
 
 
+def has_letters(text: Column | str) -> Column:
+    """Whether each text holds a letter; null ones don't."""
+
+    @F.arrow_udf("boolean")
+    def letters(column: pa.Array) -> pa.Array:
+        return pa.array(_letters(column))
+
+    return letters(text)
+
+
 def predict(text: Column | str, model: LanguageModel) -> Column:
     """A struct per text: ``lang_pred``, and ``score``, the share of the probability the language gets."""
 

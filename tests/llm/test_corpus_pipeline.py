@@ -21,6 +21,13 @@ def test_stages_over_stored_tables(spark, odd_dir):
     assert seen["near duplicates"] >= groups.select("component_id").distinct().count() - 20
 
 
+def test_documents_without_any_language_label_are_kept(spark):
+    texts = ["the cat and the dog", "кошка", None, "", "12 — !"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text, r.lang) for r in kept) == [(0, texts[0], None), (1, texts[1], None)]
+
+
 def test_stages_over_an_empty_table(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
