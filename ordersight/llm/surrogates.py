@@ -34,7 +34,10 @@ FIRST_NAMES = {
 }
 
 #: Forms of address that come before a name.
-TITLES = "Mr Mrs Ms Miss Herr Frau Señor Señora Monsieur Madame Господин Госпожа"
+TITLES = "Mr Mrs Ms Miss Dr Doctor Prof Professor Herr Frau Señor Señora Monsieur Madame Mme Mlle Господин Госпожа Доктор Профессор"
+
+#: Small words inside a name; they stay.
+PARTICLES = "von van der den zu de del la di da dos du le"
 
 #: Runs of letters whose members may stand for each other, so that script and case stay.
 ALPHABETS = [
@@ -51,16 +54,25 @@ _HEX_PLACE = {c: (_HEX, i) for i, c in enumerate(_HEX)}
 _NAMES = {k: v.split() for k, v in FIRST_NAMES.items()}
 _NAME_PLACE = {n: (v, i) for v in _NAMES.values() for i, n in enumerate(v)}
 
-_NAME = r"[^\W\d_a-z][^\W\d_]+"
+_CAPITAL = rf"[^\W\d_{''.join(c for c in map(chr, range(0x10000)) if c.islower() and c.isalpha())}]"
+_LETTER = r"[^\W\d_]"
+_NAME = rf"(?:{_CAPITAL}{_LETTER}*(?:[-'’]{_CAPITAL}{_LETTER}+)+|{_CAPITAL}{_LETTER}+|{_CAPITAL}\.)"
+_PARTICLE = rf"(?:{'|'.join(PARTICLES.split())})"
+_TITLE = rf"(?:{'|'.join(TITLES.split())})\b\.?"
+_GAP = r"[ ./\u00a0\u202f-]"
 _PATTERN = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}(?![\w-]))"
     r"|(?P<key>\bAKIA[0-9A-Z]{16}\b)"
     r"|(?i:\b(?:password|passwd|pwd|token|secret|api_?key)\b[\"']?\s*[=:]\s*)[\"']?(?P<secret>[^\s\"']{8,})"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d))"
     r"|(?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d]|-\d))"
-    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\w]))"
+    r"|(?P<phone>(?<![\w+])(?:"
+    rf"\+\d(?:{_GAP}?\(?\d\)?){{7,14}}"  # international
+    rf"|0[1-9](?:{_GAP}\d\d){{4}}"  # in pairs, as in France
+    r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}"
+    r")(?![\w]))"
 )
-_TITLED = re.compile(rf"\b(?:{'|'.join(TITLES.split())})\b\.? (?P<name>{_NAME}(?: {_NAME})?)")
+_TITLED = re.compile(rf"\b{_TITLE}(?: {_TITLE})* (?P<name>(?:{_PARTICLE} )*{_NAME}(?: (?:{_PARTICLE} )*{_NAME})*)")
 #: Every pattern but names and keys needs one of these.
 _HINT = re.compile(r"[0-9@=:]")
 
@@ -141,11 +153,15 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     if kind == "secret":
         return _replace(text, key, lambda other: not set(other) <= set(_HEX))
     if kind == "name":
-        first, space, last = text.partition(" ")
-        if space and first in _NAME_PLACE:
-            names, i = permute([_NAME_PLACE[first]], key)[0]
-            return f"{names[i]} {_replace(last, key)}"
-        return " ".join(_replace(part, key, lambda other: other not in _NAME_PLACE) for part in text.split(" "))
+        *given, last = text.split(" ")
+        out = []
+        for part in given:
+            if part in _NAME_PLACE:
+                names, i = permute([_NAME_PLACE[part]], key)[0]
+                out.append(names[i])
+            else:
+                out.append(part if part in PARTICLES.split() else _replace(part, key, lambda other: other not in _NAME_PLACE))
+        return " ".join([*out, _replace(last, key) if given else _replace(last, key, lambda other: other not in _NAME_PLACE)])
     return _replace(text, key)
 
 
