@@ -3,7 +3,8 @@
 Each ordering projects the vectors onto a few random directions, shifts them and numbers the
 cells along a Hilbert curve, which keeps near points near in the order.  An ordering is
 divided into ranges; a query looks at its own range and the neighbouring ones, which Spark
-brings together.  What the orderings find is merged and ranked by the exact inner product.
+brings together.  A cell with more points than a range holds is dealt over several ranges, and
+a query whose window touches one of them looks at all.  What the orderings find is merged and ranked by the exact inner product.
 
 So that the largest inner product is also the shortest distance, every vector gets one more
 component that brings it to the greatest length, and queries are stretched to it.
@@ -20,9 +21,11 @@ at all; clustered ones need far less.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersight.operators.stage import materialize
@@ -116,6 +119,33 @@ def _valid(vectors: DataFrame) -> DataFrame:
     return rows.filter(F.size("v") == (size.size if size else 0))
 
 
+class Ranges:
+    """Ranges of each ordering between ``cuts``; a key that several cuts share has several ranges."""
+
+    def __init__(self, cuts: list[list[int]]):
+        last = lambda own, key: max(bisect_left(own, key), bisect_right(own, key) - 1)
+        per_ordering = lambda lists: F.element_at(F.array(*[F.array(*map(F.lit, x)).cast("array<bigint>") for x in lists]), F.col("ordering") + 1)
+        self.cuts = per_ordering(cuts)
+        self.starts = per_ordering([[*(bisect_left(own, c) for c in own), len(own)] for own in cuts])
+        self.ends = per_ordering([[*(last(own, c) for c in own), len(own)] for own in cuts])
+        self.final = F.size(self.cuts)
+        self.own = F.size(F.filter(self.cuts, lambda c: c < F.col("key")))
+
+    def of_point(self) -> Column:
+        """The range of a row with ``ordering``, ``key`` and ``point``."""
+        shared = F.element_at(self.ends, self.own + 1) - self.own + 1
+        holds = F.coalesce(F.try_element_at(self.cuts, self.own + 1) == F.col("key"), F.lit(False))
+        return (self.own + F.when(holds, F.pmod(F.xxhash64("point"), shared)).otherwise(0)).cast("int")
+
+    def of_query(self, reach: int) -> Column:
+        """All ranges within ``reach`` of the cell of a row with ``ordering`` and ``key``, cells at the edge included whole."""
+        holds = F.coalesce(F.try_element_at(self.cuts, self.own + 1) == F.col("key"), F.lit(False))
+        end = F.when(holds, F.element_at(self.ends, self.own + 1)).otherwise(self.own)
+        low = F.element_at(self.starts, (F.greatest(F.lit(0), self.own - reach) + 1).cast("int"))
+        high = F.element_at(self.ends, (F.least(self.final, end + reach) + 1).cast("int"))
+        return F.sequence(low.cast("int"), high.cast("int"))
+
+
 def nearest(vectors: DataFrame, is_query, k: int = 20, orderings: int = ORDERINGS, window: float = WINDOW) -> DataFrame:
     """The ``k`` vectors with the largest inner product for every row where ``is_query`` holds.
 
@@ -136,12 +166,11 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, orderings: int = ORDERING
     data = materialize(ordered(points.select("point", "v"), False))
     steps = [i / ranges for i in range(1, ranges)] or [1.0]
     cuts = {r.ordering: r.cuts for r in data.groupBy("ordering").agg(F.percentile_approx("key", steps, 100 * ranges).alias("cuts")).collect()}
-    bounds = F.array(*[F.array(*[F.lit(c) for c in cuts.get(o, [0])[: ranges - 1]]).cast("array<bigint>") for o in range(orderings)])
-    place = F.size(F.filter(F.element_at(bounds, F.col("ordering") + 1), lambda c: c < F.col("key")))
+    dealt = Ranges([cuts.get(o, [0])[: ranges - 1] for o in range(orderings)])
 
-    data = data.withColumn("range", place)
+    data = data.withColumn("range", dealt.of_point())
     queries = points.select(F.col("point").alias("query"), "v").join(asked.select("query").distinct(), "query")
-    queries = ordered(queries, True).withColumn("at", place).withColumn("range", F.explode(F.sequence(F.greatest(F.lit(0), F.col("at") - reach), F.least(F.lit(ranges - 1), F.col("at") + reach))))
+    queries = ordered(queries, True).withColumn("range", F.explode(dealt.of_query(reach)))
     pairs = (
         data.select("ordering", "range", "point", "v").groupBy("ordering", "range")
         .cogroup(queries.select(*[F.col(c).alias(f"q_{c}") for c in ("ordering", "range", "query", "v")]).groupBy("q_ordering", "q_range"))

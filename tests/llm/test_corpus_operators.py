@@ -239,6 +239,28 @@ def test_nearest_vectors_are_found(spark, data_root):
     assert len(rows) == 20 * rows.query_id.nunique() and found / len(rows) >= 0.9
 
 
+def test_crowded_cells_are_dealt_over_ranges(spark):
+    rows = spark.range(9000).select(F.lit(0).alias("ordering"), F.col("id").alias("point"), F.when(F.col("id") % 3 == 0, 4000).otherwise(F.col("id")).alias("key"))
+    keys = sorted(r.key for r in rows.collect())
+    ranges = nearest.Ranges([[keys[i * 300] for i in range(1, 30)]])
+    found = rows.select("key", ranges.of_point().alias("range"), ranges.of_query(1).alias("searched")).collect()
+    assert max(Counter(r.range for r in found).values()) <= 600
+    crowded = {r.range for r in found if r.key == 4000}
+    assert len(crowded) > 5 and all(r.range in r.searched for r in found)
+    assert all(crowded <= set(r.searched) for r in found if crowded & set(r.searched))
+
+
+def test_nearest_with_a_tight_cluster(spark):
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(6000, 16))
+    vectors[::3] = vectors[0] + 1e-4 * random.normal(size=(2000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    near = nearest.nearest(table, F.col("vec_id") % 50 == 0, k=10).toPandas().groupby("query_id").vec_id.agg(set)
+    scores = vectors[near.index] @ vectors.T
+    scores[np.arange(len(near)), near.index] = -np.inf
+    assert len(near) == 120 and np.mean([len(set(np.argsort(-s)[:10]) & n) / 10 for s, n in zip(scores, near, strict=True)]) >= 0.9
+
+
 def test_nearest_of_odd_vectors(spark):
     rows = [(i, [1.0, 0.0]) for i in range(60)] + [(100, [3.0, 1.0]), (101, None), (102, [0.0, 0.0]), (103, [float("nan"), 1.0]), (104, [None, 1.0]), (105, [1.0]), (None, [1.0, 1.0])]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
