@@ -12,9 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.llm import (
-    decontamination, fingerprints, language_id, language_model, licences, mixing, nearest, repeated_text, surrogates, toxicity,
+    decontamination, fingerprints, language_id, language_model, licences, mixing, nearest, repeated_text, surrogates, toxicity, url_rules,
 )
 
+#: Which pages of a crawl to keep: host, start of the path, verdict.
+CRAWL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
 #: Session setting with the secret that surrogates depend on.  Without it each run draws its own.
 SURROGATE_KEY = "spark.ordersight.surrogateKey"
 
@@ -94,3 +103,9 @@ def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _read(spark, tables_dir, "documents")
     model = language_id.train(documents.filter(_fold(3) != 1))
     return documents.select("doc_id", (_fold(3) == 1).alias("held_out"), language_id.predict("text", model).alias("r")).select("doc_id", "held_out", "r.*")
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which crawled pages the rules for hosts and paths allow."""
+    rules = spark.createDataFrame(CRAWL_RULES, "host string, path string, verdict string")
+    return url_rules.judge(_read(spark, tables_dir, "pages").select("page_id", "url"), rules).select("page_id", "host", "path", "rule", "verdict")
