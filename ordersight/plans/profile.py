@@ -11,14 +11,9 @@ from pyspark.sql import functions as F
 
 from ordersight.functions import measures as M
 from ordersight.functions.sql_text import sql_percent
-from ordersight.operators.distribution import value_histogram
-from ordersight.operators.ordering import exact_percentiles, linear_bucket
-from ordersight.operators.stage import materialize
+from ordersight.operators.selection import whole_number_percentiles
 from ordersight.sources.tables import ORDER_COLUMNS
 
-# Ids are dense whole numbers: bucket them linearly, 4096 ids to a bucket.
-_ID_BUCKET_WIDTH = 4096
-
 
 def order_preview(orders: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` stored rows with the lowest order id (a distributed top-k)."""
@@ -89,10 +84,8 @@ def summary_statistics(orders: DataFrame) -> DataFrame:
 
     ``order_date`` is described as days since 1970-01-01, with a null std.
     Counts, exact sums, extremes and standard deviations come from one
-    aggregate over the native columns; the quartiles come from one histogram of
-    all five columns (as doubles) and open only the buckets that hold a
-    quartile, ids going through linear buckets and values and days through
-    magnitude buckets.
+    aggregate over the native columns.  The quartiles are found digit by digit
+    when the description is built, so ids may be dense, random or sparse.
     """
     basics = orders.agg(
         *[
@@ -118,16 +111,12 @@ def summary_statistics(orders: DataFrame) -> DataFrame:
             )
         )
     )
-    long_form = orders.select(
-        F.inline(F.array(*[F.struct(F.lit(name).alias("column_name"), _described(name).cast("double").alias("v")) for name in _DESCRIBED]))
-    )
-    hist = materialize(value_histogram(long_form.where(F.col("v").isNotNull()), "v", ["column_name"]))
-    probs = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-    is_id = F.col("column_name").isin("order_id", "customer_id")
-    quartiles = exact_percentiles(
-        hist.where(is_id), "v", probs, ["column_name"], count_col="_n", bucket=linear_bucket(_ID_BUCKET_WIDTH), fanout=_ID_BUCKET_WIDTH
-    ).unionByName(exact_percentiles(hist.where(~is_id), "v", probs, ["column_name"], count_col="_n"))
-    joined = basics.join(quartiles, on="column_name", how="left")
+    # Values as whole numbers: cents, flags, days and ids.
+    whole = {name: F.col(name) * 100 if name == "order_value" else _described(name) for name in _DESCRIBED}
+    found = whole_number_percentiles(orders, whole, [0.25, 0.5, 0.75])
+    rows = [(name, *(None if q is None else float(q / 100 if name == "order_value" else q) for q in found[name])) for name in _DESCRIBED]
+    quartiles = orders.sparkSession.createDataFrame(rows, "column_name string, p25 double, p50 double, p75 double")
+    joined = basics.join(F.broadcast(quartiles), on="column_name", how="left")
     std = F.when(F.col("column_name") != "order_date", F.col("std"))
     return joined.select(
         "column_name",
@@ -135,7 +124,9 @@ def summary_statistics(orders: DataFrame) -> DataFrame:
         "mean",
         std.alias("std"),
         "min",
-        *[F.col(p).cast("double").alias(p) for p in ("p25", "p50", "p75")],
+        "p25",
+        "p50",
+        "p75",
         "max",
     )
 
