@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersight.plans import customers, delivery, distribution, forecast, hotspots, model, profile, retention, revenue, views
 from ordersight.operators.stage import job_dir, materialize, new_output_dir
-from ordersight.sources import conform, history, ingest, jdbc, layout, load, validate, workbooks
+from ordersight.sources import clustered, conform, history, ingest, jdbc, layout, load, validate, workbooks
 from ordersight.sources.tables import read_orders, read_raw_rows, read_workbook_files, table_path
 from ordersight.streaming import aggregates as streams
 from ordersight.streaming.snapshots import source_key, source_version
@@ -305,10 +305,10 @@ def delivery_failure_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def failed_delivery_case_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the stored orders as month folders, then look up all orders of customers with a recent failed delivery there."""
-    path = f"{new_output_dir(spark, 'failed_delivery_case_files')}/orders"
-    layout.write_by_month(read_orders(spark, tables_dir), path)
-    return layout.orders_of_failed_customers(spark, path)
+    """Store the orders for lookups by date, customer, category and flag, then fetch all orders of customers with a recent failed delivery."""
+    path = f"{new_output_dir(spark, 'failed_delivery_case_files')}/store"
+    clustered.write_clustered(read_orders(spark, tables_dir), path)
+    return clustered.orders_of_failed_customers(spark, path)
 
 
 def order_export_history(spark: SparkSession, tables_dir: str) -> DataFrame:

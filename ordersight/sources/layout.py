@@ -12,14 +12,11 @@ and files.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordersight.functions.dates import month_start
-from ordersight.operators.stage import broadcast_if_small, materialize
 from ordersight.sources.tables import ORDER_COLUMNS, ORDER_SCHEMA
 
 MONTH_COLUMN = "order_month"
@@ -65,30 +62,6 @@ def read_back_orders(spark: SparkSession, path: str) -> DataFrame:
     return read_by_month(spark, path).select(*ORDER_COLUMNS)
 
 
-def orders_of_failed_customers(spark: SparkSession, path: str, days: int = 7, category: str | None = None) -> DataFrame:
-    """Every written row of each customer with a failed delivery in the last ``days`` days, in ``category`` if given.
-
-    The failures are looked up by month folder, date, flag and category.  The
-    customers found are matched with all rows, so a repeated row stays repeated.
-    """
-    written = read_by_month(spark, path)
-    latest = written.agg(F.max("order_date")).first()[0]
-    if latest is None:
-        return read_back_orders(spark, path).limit(0)
-    since = latest - timedelta(days=days)
-    cases = written.where((F.col(MONTH_COLUMN) >= since.replace(day=1)) & (F.col("order_date") > since) & (F.col("delivered") == 0))
-    if category is not None:
-        cases = cases.where(F.col("product_category") == category)
-    customers = materialize(cases.select("customer_id").distinct())
-    return read_back_orders(spark, path).join(broadcast_if_small(customers), on="customer_id", how="left_semi").select(*ORDER_COLUMNS)
-
-
-ORDERS_OF_FAILED_CUSTOMERS_SQL = """
-SELECT * FROM shop_orders WHERE customer_id IN (
-  SELECT customer_id FROM shop_orders WHERE delivered = 0 AND order_date > (SELECT max(order_date) FROM shop_orders) - 7
-)
-"""
-
 WRITE_ORDERS_BY_MONTH_SQL = """
 SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, count(*) AS rows
 FROM shop_orders GROUP BY 1 ORDER BY 1

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from ordersight.plans import forecast, hotspots, retention
-from ordersight.sources import history, layout
+from ordersight.sources import history
 from ordersight.sources.tables import read_orders
 from tests.compare import assert_same
 from tests.test_delivery import orders_of
@@ -75,14 +75,6 @@ def test_forecast_beats_the_last_order_date(spark, sf_dir):
     assert abs(sum(r.reorder_chance for r in rows) - happened) < 0.2 * happened
 
 
-def test_case_files(spark, tmp_path, odd_dir):
-    path = str(tmp_path / "orders")
-    layout.write_by_month(read_orders(spark, odd_dir), path)
-    found = layout.orders_of_failed_customers(spark, path)
-    assert_same(found, layout.ORDERS_OF_FAILED_CUSTOMERS_SQL, odd_dir)
-    assert layout.orders_of_failed_customers(spark, path, category="no such category").count() == 0
-
-
 def test_history_follows_landing_order(spark, tmp_path):
     # Made-up exports: order 1 fails, then arrives, then is reported unchanged, then fails again.
     def book(*flags):
