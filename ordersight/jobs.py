@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersight.plans import customers, delivery, distribution, forecast, hotspots, model, profile, retention, revenue, views
 from ordersight.operators.stage import job_dir, materialize, new_output_dir
-from ordersight.sources import clustered, conform, history, ingest, jdbc, layout, load, validate, workbooks
+from ordersight.sources import clustered, conform, history, ingest, jdbc, layout, load, merge, validate, workbooks
 from ordersight.sources.tables import read_orders, read_raw_rows, read_workbook_files, table_path
 from ordersight.streaming import aggregates as streams
 from ordersight.streaming.snapshots import source_key, source_version
@@ -222,19 +222,19 @@ def _order_stream_dirs(spark: SparkSession, job: str, tables_dir: str) -> tuple[
 def revenue_trend_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue kept current over the stored order table read as a file stream."""
     state, out = _order_stream_dirs(spark, "revenue_trend", tables_dir)
-    return streams.keep_monthly_revenue(streams.order_stream(spark, tables_dir, file_pattern="shop_orders.parquet"), state, out)
+    return streams.keep_monthly_revenue(streams.order_stream(spark, table_path(tables_dir, "shop_orders")), state, out)
 
 
 def kpi_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline measures kept current over the stored order table read as a file stream."""
     state, out = _order_stream_dirs(spark, "kpi_summary", tables_dir)
-    return streams.keep_kpi_summary(streams.order_stream(spark, tables_dir, file_pattern="shop_orders.parquet"), state, out)
+    return streams.keep_kpi_summary(streams.order_stream(spark, table_path(tables_dir, "shop_orders")), state, out)
 
 
 def delivery_failure_heatmap_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The failure heatmap kept current over the stored order table read as a file stream."""
     state, out = _order_stream_dirs(spark, "failure_heatmap", tables_dir)
-    return streams.keep_failure_heatmap(streams.order_stream(spark, tables_dir, file_pattern="shop_orders.parquet"), state, out)
+    return streams.keep_failure_heatmap(streams.order_stream(spark, table_path(tables_dir, "shop_orders")), state, out)
 
 
 def write_orders_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,3 +315,9 @@ def order_export_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep every version of each order that the stored workbooks report, one history table per source folder."""
     table = f"shop_order_history_{source_key(tables_dir)}"
     return history.keep_order_history(spark, read_workbook_files(spark, tables_dir), table, f"{job_dir(spark, 'tables')}/{table}")
+
+
+def order_workbook_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the stored workbooks into a lasting order table, one per source; a rerun merges only files that are new."""
+    location = job_dir(spark, f"tables/merged_orders_{source_version(spark, table_path(tables_dir, 'order_workbooks'))}")
+    return merge.merge_workbooks(spark, read_workbook_files(spark, tables_dir), location)

@@ -64,6 +64,12 @@ def number_rows(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(numbered.schema).parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store the path names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
     """The stable folder of a job whose state must outlive one run (tables, stream state)."""
     return os.path.join(shared_root(spark), "ordersight", job)

@@ -9,6 +9,8 @@ each time they arrive, like the batch analyses count stored repeats.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,14 +21,13 @@ from ordersight.sources.tables import ORDER_SCHEMA
 from ordersight.streaming.snapshots import latest_snapshot, run_to_snapshots
 
 
-def order_stream(spark: SparkSession, folder: str, *, file_pattern: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of order rows from Parquet files landing in ``folder``, oldest file first."""
+def order_stream(spark: SparkSession, path: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of order rows from the Parquet files of a folder, or from a single one, oldest file first."""
     reader = spark.readStream.schema(ORDER_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    folder, name = os.path.split(path.rstrip("/"))
+    return reader.parquet(f"{folder}/{{{name}}}")  # as a pattern, since a plain path has to be a folder
 
 
 MONTHLY_STATE = T.StructType(

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordersight.operators.stage import path_exists
+
 
 def source_key(folder: str) -> str:
     """A short stable name for a source folder, to keep one state folder per source."""
@@ -24,19 +26,15 @@ def source_key(folder: str) -> str:
 
 
 def source_version(spark: SparkSession, path: str) -> str:
-    """A short name for a stored file as it is now: its path, length and time of change.
+    """A short name for a stored table as it is now: its path and the length and time of change of its oldest file.
 
-    A stream keyed by it starts anew when the file is replaced.
+    A stream keyed by it goes on when files are added to the table's folder, and starts anew when the table is replaced.
     """
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    status = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(target)
-    return source_key(f"{path}:{status.getLen()}:{status.getModificationTime()}")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = [f for f in store.listStatus(target) if f.isFile() and not f.getPath().getName().startswith(("_", "."))]
+    ages = sorted((f.getModificationTime(), f.getPath().getName(), f.getLen()) for f in files)
+    return source_key(f"{path}:{ages[:1]}")
 
 
 def run_to_snapshots(aggregate: DataFrame, state_dir: str, output_dir: str) -> None:
@@ -57,7 +55,7 @@ def run_to_snapshots(aggregate: DataFrame, state_dir: str, output_dir: str) -> N
 
 def latest_snapshot(spark: SparkSession, output_dir: str, schema: T.StructType) -> DataFrame:
     """The newest complete snapshot written by :func:`run_to_snapshots`, without its epoch column."""
-    if not _exists(spark, output_dir):
+    if not path_exists(spark, output_dir):
         return spark.createDataFrame([], schema)
     snaps = spark.read.schema(T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])).parquet(output_dir)
     newest = snaps.agg(F.max("epoch").alias("epoch"))

@@ -6,6 +6,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from ordersight import jobs
 from ordersight.plans import delivery, revenue
 from ordersight.sources.tables import ORDER_SCHEMA, read_orders, table_path
 from ordersight.streaming import aggregates as S
@@ -60,3 +61,16 @@ def test_empty_stream_gives_headline_zeros(spark):
     spark.createDataFrame([], ORDER_SCHEMA).write.mode("append").parquet(os.path.join(landing, "none"))
     r = S.keep_kpi_summary(S.order_stream(spark, os.path.join(landing, "none")), tempfile.mkdtemp(), tempfile.mkdtemp()).first()
     assert r.total_orders == 0 and r.total_customers == 0 and r.total_revenue is None
+
+
+@pytest.mark.parametrize("job, batch", [
+    (jobs.revenue_trend_stream, lambda o: revenue.monthly_revenue_trend(o).select("month", "revenue", "orders")),
+    (jobs.kpi_summary_stream, delivery.kpi_summary),
+    (jobs.delivery_failure_heatmap_stream, delivery.delivery_failure_heatmap),
+])
+def test_stream_of_a_table_stored_as_a_folder(spark, odd_dir, tmp_path, job, batch):
+    """The second run goes on from the first, after a file was added to the table."""
+    orders = read_orders(spark, odd_dir)
+    for part in (orders.filter("order_date < '2024-06-01'"), orders.filter("order_date >= '2024-06-01'")):
+        part.coalesce(2).write.mode("append").parquet(table_path(str(tmp_path), "shop_orders"))
+        assert _rows(job(spark, str(tmp_path))) == _rows(batch(read_orders(spark, str(tmp_path))))
