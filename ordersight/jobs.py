@@ -227,7 +227,7 @@ def revenue_trend_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline measures kept current over the stored order table read as a file stream."""
-    state, out = _order_stream_dirs(spark, "kpi_summary", tables_dir)
+    state, out = _order_stream_dirs(spark, "headline_measures", tables_dir)
     return streams.keep_kpi_summary(streams.order_stream(spark, table_path(tables_dir, "shop_orders")), state, out)
 
 
@@ -321,3 +321,9 @@ def order_workbook_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the stored workbooks into a lasting order table, one per source; a rerun merges only files that are new."""
     location = job_dir(spark, f"tables/merged_orders_{source_version(spark, table_path(tables_dir, 'order_workbooks'))}")
     return merge.merge_workbooks(spark, read_workbook_files(spark, tables_dir), location)
+
+
+def repeated_failure_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose deliveries failed repeatedly within a month, kept current over the stored order table read as a file stream."""
+    state, out = _order_stream_dirs(spark, "failure_alerts", tables_dir)
+    return streams.keep_failure_alerts(streams.order_stream(spark, table_path(tables_dir, "shop_orders")), state, out)

@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordersight.functions import measures as M
 from ordersight.functions.dates import month_start, year_month
 from ordersight.sources.tables import ORDER_SCHEMA
-from ordersight.streaming.snapshots import latest_snapshot, run_to_snapshots
+from ordersight.streaming.snapshots import latest_snapshot, run_to_snapshots, snapshots
 
 
 def order_stream(spark: SparkSession, path: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -64,49 +64,96 @@ def keep_failure_heatmap(stream: DataFrame, state_dir: str, output_dir: str) ->
     )
 
 
-TOTALS_STATE = T.StructType(
+KPI_CHANGES = T.StructType(
     [
         T.StructField("total_orders", T.LongType()),
         T.StructField("total_revenue", T.DecimalType(20, 2)),
         T.StructField("delivered_sum", T.LongType()),
         T.StructField("failed", T.LongType()),
         T.StructField("failed_revenue", T.DecimalType(20, 2)),
+        T.StructField("new_customers", T.LongType()),
     ]
 )
-CUSTOMERS_STATE = T.StructType([T.StructField("total_customers", T.LongType())])
 
 
 def keep_kpi_summary(stream: DataFrame, state_dir: str, output_dir: str) -> DataFrame:
     """The headline measures over everything that has arrived.
 
-    Two durable queries share the source: one keeps the running totals, the
-    other keeps each customer id seen so far (a keyed, partitioned state) and
-    counts them, so a customer arriving in several batches counts once.
+    One query reads the source.  Its keyed state has a row for the running totals and
+    one per customer, with the times of the first and the last batch that had them.  The two are equal
+    for a customer who is new, so each batch can add its number of new customers.
     """
-    totals = stream.groupBy().agg(
+    everyone, one = F.struct(F.lit(True).alias("all"), F.lit(None).cast("long").alias("customer_id")), F.struct(F.lit(False).alias("all"), "customer_id")
+    keyed = stream.select("order_value", "delivered", F.explode(F.array(everyone, one)).alias("key"), F.current_timestamp().alias("batch_time"))
+    state = keyed.groupBy("key").agg(
         M.orders().alias("total_orders"),
         M.revenue().alias("total_revenue"),
         M.delivered_flag_sum().alias("delivered_sum"),
         M.failed_orders().alias("failed"),
         F.sum(F.when(F.col("delivered") == 0, F.col("order_value"))).cast("decimal(20,2)").alias("failed_revenue"),
+        (F.min("batch_time") == F.max("batch_time")).alias("new"),
     )
-    customers = stream.select("customer_id").dropDuplicates().groupBy().agg(F.count(F.lit(1)).alias("total_customers"))
-    run_to_snapshots(totals, f"{state_dir}/totals", f"{output_dir}/totals")
-    run_to_snapshots(customers, f"{state_dir}/customers", f"{output_dir}/customers")
-    spark = stream.sparkSession
-    t = latest_snapshot(spark, f"{output_dir}/totals", TOTALS_STATE)
-    c = latest_snapshot(spark, f"{output_dir}/customers", CUSTOMERS_STATE)
-    row = spark.range(1).select(
-        *[t.select(name).scalar().alias(name) for name in TOTALS_STATE.fieldNames()], c.select("total_customers").scalar().alias("total_customers")
-    )
+    totals = [F.max(F.when(F.col("key.all"), F.col(c))).alias(c) for c in KPI_CHANGES.fieldNames()[:-1]]
+    newcomers = F.count_if(F.col("new") & F.col("key.customer_id").isNotNull()).alias("new_customers")
+    run_to_snapshots(state, state_dir, output_dir, mode="update", summary=lambda batch: batch.agg(*totals, newcomers))
+    changes = snapshots(stream.sparkSession, output_dir, KPI_CHANGES)
+    newest = F.max_by(F.struct(*KPI_CHANGES.fieldNames()), F.when(F.col("total_orders").isNotNull(), F.col("epoch")))
+    row = changes.agg(newest.alias("t"), F.coalesce(F.sum("new_customers"), F.lit(0)).alias("total_customers")).select("t.*", "total_customers")
     n = F.coalesce(F.col("total_orders"), F.lit(0)).cast("long")
     has_rows = n > 0
     return row.select(
         n.alias("total_orders"),
-        F.coalesce(F.col("total_customers"), F.lit(0)).cast("long").alias("total_customers"),
+        F.col("total_customers").cast("long").alias("total_customers"),
         F.col("total_revenue"),
         M.mean_money(F.col("total_revenue"), n).alias("avg_order_value"),
         M.rate_pct(F.col("delivered_sum"), n).alias("overall_delivery_rate_pct"),
         F.when(has_rows, F.col("failed")).cast("long").alias("total_failed_deliveries"),
         F.when(has_rows, F.coalesce(F.col("failed_revenue"), M.zero_money())).alias("total_revenue_at_risk"),
     )
+
+
+FAILURES = T.StructType([f for f in ORDER_SCHEMA.fields if f.name in ("order_id", "customer_id", "order_date", "order_value")])
+
+
+def repeated_failures(failures: DataFrame, min_failures: int = 2, days: int = 30) -> DataFrame:
+    """Customers with ``min_failures`` failed orders whose dates are at most ``days`` days apart, and the day that completed the first such group.
+
+    ``failures`` has one row per failed order.  They are added up per day first, so the
+    window of a customer holds one row per day at most.
+    """
+    daily = failures.groupBy("customer_id", "order_date").agg(M.orders().alias("n"), F.sum("order_value").alias("value"))
+    lately = Window.partitionBy("customer_id").orderBy(F.unix_date("order_date")).rangeBetween(-days, 0)
+    complete = daily.withColumn("complete", F.sum("n").over(lately) >= min_failures)
+    return (
+        complete.groupBy("customer_id")
+        .agg(
+            F.min(F.when(F.col("complete"), F.col("order_date"))).alias("alert_date"),
+            F.sum("n").cast("long").alias("failed_orders"),
+            F.sum("value").cast("decimal(20,2)").alias("failed_revenue"),
+        )
+        .filter("alert_date IS NOT NULL")
+    )
+
+
+def keep_failure_alerts(stream: DataFrame, state_dir: str, output_dir: str, min_failures: int = 2, days: int = 30) -> DataFrame:
+    """The current :func:`repeated_failures` over everything that has arrived, copies of an order counting once.
+
+    The query's state is the failed orders seen; each batch stores those that are new.  Alerts go by
+    order date, so they are worked out from all stored failures, and a late order can move one to an earlier day.
+    """
+    failed = stream.filter("delivered = 0").select(*FAILURES.fieldNames()).dropDuplicates(["order_id"])
+    run_to_snapshots(failed, state_dir, output_dir, mode="append")
+    return repeated_failures(snapshots(stream.sparkSession, output_dir, FAILURES), min_failures, days)
+
+
+REPEATED_FAILURE_ALERTS_SQL = """
+WITH failures AS (SELECT DISTINCT order_id, customer_id, order_date, order_value FROM shop_orders WHERE delivered = 0),
+alerts AS (
+  SELECT customer_id, order_date,
+         count(*) OVER (PARTITION BY customer_id ORDER BY order_date RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND CURRENT ROW) AS lately
+  FROM failures
+)
+SELECT customer_id, CAST(alert_date AS DATE) AS alert_date, failed_orders, failed_revenue
+FROM (SELECT customer_id, min(order_date) AS alert_date FROM alerts WHERE lately >= 2 GROUP BY 1)
+JOIN (SELECT customer_id, count(*) AS failed_orders, CAST(sum(order_value) AS DECIMAL(20,2)) AS failed_revenue FROM failures GROUP BY 1) USING (customer_id)
+"""

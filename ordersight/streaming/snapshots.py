@@ -12,6 +12,7 @@ batch is cheap.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,14 +38,18 @@ def source_version(spark: SparkSession, path: str) -> str:
     return source_key(f"{path}:{ages[:1]}")
 
 
-def run_to_snapshots(aggregate: DataFrame, state_dir: str, output_dir: str) -> None:
-    """Process every available input once (resuming from ``state_dir``) and stop."""
+def run_to_snapshots(result: DataFrame, state_dir: str, output_dir: str, mode: str = "complete", summary: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Process every available input once (resuming from ``state_dir``) and stop.
+
+    ``mode`` says whether each batch stores the whole result, its changed rows (``update``) or its new
+    ones (``append``); ``summary`` is applied to them before.
+    """
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir}/epoch={batch_id}")
+        (summary(batch) if summary else batch).write.mode("overwrite").parquet(f"{output_dir}/epoch={batch_id}")
 
     query = (
-        aggregate.writeStream.outputMode("complete")
+        result.writeStream.outputMode(mode)
         .foreachBatch(write_snapshot)
         .option("checkpointLocation", state_dir)
         .trigger(availableNow=True)
@@ -53,10 +58,14 @@ def run_to_snapshots(aggregate: DataFrame, state_dir: str, output_dir: str) -> N
     query.awaitTermination()
 
 
+def snapshots(spark: SparkSession, output_dir: str, schema: T.StructType) -> DataFrame:
+    """What all batches stored, with the column ``epoch``."""
+    schema = T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])
+    return spark.read.schema(schema).parquet(output_dir) if path_exists(spark, output_dir) else spark.createDataFrame([], schema)
+
+
 def latest_snapshot(spark: SparkSession, output_dir: str, schema: T.StructType) -> DataFrame:
     """The newest complete snapshot written by :func:`run_to_snapshots`, without its epoch column."""
-    if not path_exists(spark, output_dir):
-        return spark.createDataFrame([], schema)
-    snaps = spark.read.schema(T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])).parquet(output_dir)
+    snaps = snapshots(spark, output_dir, schema)
     newest = snaps.agg(F.max("epoch").alias("epoch"))
     return snaps.join(F.broadcast(newest), on="epoch").select(*[f.name for f in schema.fields])
