@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersight.plans import customers, delivery, distribution, forecast, hotspots, model, profile, retention, revenue, views
+from ordersight.plans import (
+    association, customers, delivery, distribution, forecast, hotspots, model, month_end, names, profile, reach, retention, revenue, suspects, views,
+)
 from ordersight.operators.stage import job_dir, materialize, new_output_dir
 from ordersight.sources import clustered, conform, history, ingest, jdbc, layout, load, merge, validate, workbooks
 from ordersight.sources.tables import read_orders, read_raw_rows, read_workbook_files, table_path
@@ -327,3 +329,31 @@ def repeated_failure_alerts_stream(spark: SparkSession, tables_dir: str) -> Data
     """Customers whose deliveries failed repeatedly within a month, kept current over the stored order table read as a file stream."""
     state, out = _order_stream_dirs(spark, "failure_alerts", tables_dir)
     return streams.keep_failure_alerts(streams.order_stream(spark, table_path(tables_dir, "shop_orders")), state, out)
+
+
+def payment_failure_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return association.payment_failure_odds(read_orders(spark, tables_dir))
+
+
+def category_purchase_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return association.category_purchase_rules(read_orders(spark, tables_dir))
+
+
+def suspected_double_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suspects.suspected_double_orders(read_orders(spark, tables_dir))
+
+
+def month_end_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return month_end.month_end_revenue_forecast(read_orders(spark, tables_dir))
+
+
+def harmonize_order_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored sheet rows with one spelling per category and payment method."""
+    return names.harmonize_names(read_raw_rows(spark, tables_dir), "product_category", "payment_method")
+
+
+def shared_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a summary of each day's customers under a fresh run folder, then compare all months from the summaries."""
+    path = f"{new_output_dir(spark, 'daily_customers')}/days"
+    reach.write_daily_customers(read_orders(spark, tables_dir), path)
+    return reach.shared_customers_by_month(spark, path)
