@@ -29,21 +29,17 @@ class _Target:
     high: int
     bits: int
 
-    def range(self) -> tuple[str, int, int]:
-        return self.column, self.high, self.bits
-
 
 def _next_digits(df: DataFrame, values: dict[str, Column], targets: list[_Target]) -> list[_Target]:
     """Every target with one more digit known, from one pass over ``df``."""
-    ranges = sorted({t.range() for t in targets})
     digits = []
-    for number, (column, high, bits) in enumerate(ranges):
-        inside = F.shiftright(values[column], bits) == high if bits < 64 else values[column].isNotNull()
+    for column, bits in sorted({(t.column, t.bits) for t in targets}):  # the targets of a column have the same bits to go
+        high = F.shiftright(values[column], bits) if bits < 64 else F.when(values[column].isNotNull(), F.lit(0).cast("bigint"))
         digit = F.shiftright(values[column], max(bits - DIGIT_BITS, 0))
-        digits.append(F.when(inside, F.struct(F.lit(number).alias("range"), digit.alias("digit"))))
-    counts = df.select(F.explode(F.array_compact(F.array(*digits))).alias("d")).groupBy("d.range", "d.digit").agg(F.count("*").alias("rows"))
-    counts = counts.withColumn("before", F.sum("rows").over(Window.partitionBy("range").orderBy("digit")) - F.col("rows"))
-    here = lambda t: (F.col("range") == ranges.index(t.range())) & (F.col("before") <= t.skip) & (F.col("before") + F.col("rows") > t.skip)
+        digits.append(F.when(high.isin({t.high for t in targets if t.column == column}), F.struct(F.lit(column).alias("column"), high.alias("high"), digit.alias("digit"))))
+    counts = df.select(F.explode(F.array(*digits)).alias("d")).filter("d IS NOT NULL").groupBy("d.column", "d.high", "d.digit").agg(F.count("*").alias("rows"))
+    counts = counts.withColumn("before", F.sum("rows").over(Window.partitionBy("column", "high").orderBy("digit")) - F.col("rows"))
+    here = lambda t: (F.col("column") == t.column) & (F.col("high") == t.high) & (F.col("before") <= t.skip) & (F.col("before") + F.col("rows") > t.skip)
     reached = F.array_compact(F.array(*[F.when(here(t), F.lit(i)) for i, t in enumerate(targets)]))
     rows = counts.select(F.explode(reached).alias("target"), "digit", "before").collect()  # one per target
     return [replace(t, skip=t.skip - r.before, high=r.digit, bits=max(t.bits - DIGIT_BITS, 0)) for r in rows for t in [targets[r.target]]]
@@ -61,7 +57,7 @@ def whole_number_percentiles(df: DataFrame, values: dict[str, Column], probs: li
     for name, wanted in places.items():
         low, high = extent[name].low, extent[name].high
         bits = 64 if low < 0 <= high else (low ^ high).bit_length()
-        targets += [_Target(name, at, at, low >> bits, bits) for at in sorted({f(p) for p in wanted for f in (floor, ceil)})]
+        targets += [_Target(name, at, at, low >> bits if bits < 64 else 0, bits) for at in sorted({f(p) for p in wanted for f in (floor, ceil)})]
     found = {}
     while targets:
         found |= {(t.column, t.position): t.high for t in targets if t.bits == 0}
