@@ -1,15 +1,17 @@
 """Score texts with a smoothed n-gram model held as a weighted backoff automaton.
 
-States are contexts of up to two words.  A state has an arc for every word that followed
-it in the training texts, however rarely, and a failure arc to the next shorter context.  With
-c for training counts, the arc from context h to word w has the probability
-(c(hw) + PRIOR * p) / (c(h) + PRIOR), where p is what the shorter context gives w; the failure
-arc has what is left when c(hw) is 0.  So all words together have probability one in any state.
+States are contexts of up to two words that the training texts have.  A state has an arc for every
+word that followed it there, however rarely, and a failure arc to the state of the next shorter
+context.  With c for training counts, the arc from context h to word w has the probability
+(c(hw) + PRIOR * p) / (c(h) + PRIOR), where p is what the shorter context gives w; the failure arc
+has PRIOR / (c(h) + PRIOR).  So all words together have probability one in any state.  A text is
+read from left to right: a word without an arc takes the failure arc first, and the state is
+then the longest known context that ends with the word.
 
 The automaton grows with the corpus, so no task holds it.  N-grams are dealt into shards by
 hash.  Texts are scored in blocks: a block asks each shard for the counts of its distinct
-n-grams, gets them back in the order asked, and walks its texts over the arcs they make.  As a
-block asks for an n-gram once, common ones burden no shard.
+n-grams, gets them back in the order asked, and builds the part of the automaton that its texts
+visit.  As a block asks for an n-gram once, common ones burden no shard.
 
 Words are lower-cased (A-Z) and end at white space; each text closes with one end
 token.  Null and empty texts have the end token alone.
@@ -62,25 +64,48 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 @dataclass
 class Ngrams:
-    """Hashes of a block's n-grams: ``keys`` has those of one word, then two, then three; ``second`` and ``third`` say which tokens end the longer ones."""
+    """N-grams of a block, by length: which distinct one ends at each token, and where one of each ends.
+
+    ``keys`` has the hashes of all distinct ones in ascending order, and ``order`` their places
+    when those of one word come first, then those of two and of three.  Where a text has no
+    two or three words yet, its n-gram is one of filling, which no text contains.
+    """
 
-    keys: np.ndarray
     begin: np.ndarray
-    second: np.ndarray
-    third: np.ndarray
+    ids: list[np.ndarray]
+    ends: list[np.ndarray]
+    keys: np.ndarray
+    order: np.ndarray
+
+    def split(self, values: np.ndarray) -> list[np.ndarray]:
+        """Values in the order of ``keys``, by length of the n-gram."""
+        mixed = np.empty_like(values)
+        mixed[self.order] = values
+        return np.split(mixed, np.cumsum([len(e) for e in self.ends])[:-1])
 
 
 def _ngrams(data: np.ndarray, offsets: np.ndarray) -> Ngrams:
     texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
     parts = [_tokens(d, o) for _, d, o in blocks(texts)]
-    tokens = np.concatenate([t for t, _ in parts])
+    hashes = tokens = np.concatenate([t for t, _ in parts])
     begin = np.concatenate(([0], np.cumsum(np.concatenate([np.diff(b) for _, b in parts]))))
-    place = np.arange(len(tokens)) - np.repeat(begin[:-1], np.diff(begin))
-    second, third = np.flatnonzero(place > 0), np.flatnonzero(place > 1)
-    pairs = np.zeros_like(tokens)
-    pairs[1:] = mix(mix(tokens[:-1] + np.uint64(2)) + tokens[1:])
-    triples = mix(mix(pairs[third - 1] + np.uint64(3)) + tokens[third])
-    return Ngrams(np.concatenate((tokens, pairs[second], triples)) >> np.uint64(64 - KEY_BITS), begin, second, third)
+    del parts
+    ids, ends, keys = [], [], []
+    for words in (1, 2, 3):  # one length at a time, to bound memory
+        if words > 1:
+            longer = np.zeros_like(tokens)
+            longer[1:] = mix(mix(hashes[:-1] + np.uint64(words)) + tokens[1:])
+            longer[begin[:-1]] = 0
+            if words == 3:
+                longer[np.minimum(begin[:-1] + 1, begin[1:] - 1)] = 0
+            hashes = longer
+        distinct, end, which = np.unique(hashes >> np.uint64(64 - KEY_BITS), return_index=True, return_inverse=True)
+        keys.append(distinct)
+        ends.append(end.astype(np.int32))
+        ids.append(which.astype(np.int32))
+    keys = np.concatenate(keys)
+    order = np.argsort(keys, kind="stable")
+    return Ngrams(begin, ids, ends, keys[order], order)
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -107,13 +132,19 @@ def _messages(block: int | None, keys: np.ndarray, counts: np.ndarray | None, sh
     return pa.RecordBatch.from_arrays(columns, ["shard", "block", "keys", "counts"])
 
 
+def _uses(found: Ngrams, learned: np.ndarray) -> np.ndarray:
+    """How often each of ``found.keys`` ends at a token to be learned."""
+    return np.concatenate([np.bincount(which[learned], minlength=len(end)) for which, end in zip(found.ids, found.ends)])[found.order]
+
+
 def _tell(shards: int):
     """The n-gram counts of training texts."""
 
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in blocks(batch.column(0), ASKING_BYTES):
-                yield _messages(None, *np.unique(_ngrams(data, offsets).keys, return_counts=True), shards)
+                found = _ngrams(data, offsets)
+                yield _messages(None, found.keys, _uses(found, np.ones(len(found.ids[0]), bool)), shards)
 
     return tell
 
@@ -131,13 +162,8 @@ def _ask(shards: int):
         for batch in batches:
             for i, block in enumerate(batch.column("block").to_pylist()):
                 found = _ngrams(*_read(batch.column("texts"), batch.column("sizes"), i))
-                learned = np.repeat(np.frombuffer(batch.column("learned")[i].as_py(), np.uint8), np.diff(found.begin))
-                if learned.any():
-                    keys, at = np.unique(found.keys, return_inverse=True)
-                    counts = np.bincount(at, np.concatenate((learned, learned[found.second], learned[found.third])))
-                else:
-                    keys, counts = np.unique(found.keys), None
-                yield _messages(block, keys, counts, shards)
+                learned = np.repeat(np.frombuffer(batch.column("learned")[i].as_py(), bool), np.diff(found.begin))
+                yield _messages(block, found.keys, _uses(found, learned) if learned.any() else None, shards)
 
     return ask
 
@@ -194,22 +220,63 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([others, *packed], ["others", "texts", "sizes", "learned"])
 
 
+@dataclass
+class Automaton:
+    """The states that a block's texts visit.
+
+    Lists go by length of the context, from none to two words.  ``arcs`` has a weight for each
+    distinct n-gram, the context's arc to its last word; ``known`` says which of them training texts have.  ``falls`` has the weight of
+    the failure arc for each context of one or two words.  Weights are log10 probabilities.
+    """
+
+    arcs: list[np.ndarray]
+    known: list[np.ndarray]
+    falls: list[np.ndarray]
+
+    @classmethod
+    def build(cls, found: Ngrams, counts: list[np.ndarray], divisor: int) -> Automaton:
+        p = [(counts[0] + 1) / divisor]
+        for context in (0, 1):
+            end = found.ends[context + 1]
+            before = counts[context][found.ids[context][end - 1]]
+            p.append((counts[context + 1] + PRIOR * p[context][found.ids[context][end]]) / (before + PRIOR))
+        return cls([np.log10(x) for x in p], [c > 0 for c in counts], [np.log10(PRIOR / (c + PRIOR)) for c in counts[:2]])
+
+    def read(self, found: Ngrams) -> np.ndarray:
+        """The weight of each token, read in the state that the one before it left.
+
+        That state follows from the last two words, so all steps can be taken at once.
+        """
+        one, two, three = found.ids
+        place = np.arange(len(one)) - np.repeat(found.begin[:-1], np.diff(found.begin))
+        # Words in the state after each token, then before it.
+        after = np.where((place > 0) & self.known[1][two], 2, self.known[0][one].astype(np.int8)).astype(np.int8)
+        state = np.concatenate((after[:0], [0], after[:-1])).astype(np.int8)
+        state[found.begin[:-1]] = 0
+
+        weight = np.zeros(len(one))
+        for words, ids in ((2, three), (1, two)):
+            there = np.flatnonzero(state == words)
+            arc = self.known[words][ids[there]]
+            weight[there[arc]] += self.arcs[words][ids[there[arc]]]
+            state[there[arc]] = -1  # the word is read
+            missed = there[~arc]
+            weight[missed] += self.falls[words - 1][found.ids[words - 1][missed - 1]]
+            state[missed] = words - 1
+        left = np.flatnonzero(state == 0)
+        weight[left] += self.arcs[0][one[left]]
+        return weight
+
+
 def _walk(divisor: int):
     def walk(asking: pa.Table, answers: pa.Table) -> pa.Table:
         asking = asking.combine_chunks()
-        texts, sizes = asking["texts"].chunk(0), asking["sizes"].chunk(0)
-        found = _ngrams(*_read(texts, sizes, 0))
-        counts = np.concatenate([_unpack(c.as_py(), np.int64) for c in answers.sort_by("shard")["counts"]])
-        counts = counts[np.unique(found.keys, return_inverse=True)[1]]
-        size = found.begin[-1]
-        one, two = counts[:size], np.zeros(size)
-        two[found.second] = counts[size : size + len(found.second)]
-        alone = (one + 1) / divisor
-        p = alone.copy()
-        p[found.second] = (two[found.second] + PRIOR * p[found.second]) / (one[found.second - 1] + PRIOR)
-        p[found.third] = (counts[size + len(found.second) :] + PRIOR * p[found.third]) / (two[found.third - 1] + PRIOR)
+        found = _ngrams(*_read(asking["texts"].chunk(0), asking["sizes"].chunk(0), 0))
+        counts = found.split(np.concatenate([_unpack(c.as_py(), np.int64) for c in answers.sort_by("shard")["counts"]]))
+        automaton = Automaton.build(found, counts, divisor)
         per_text = lambda values: np.add.reduceat(values, found.begin[:-1])
-        measures = [np.diff(found.begin), per_text((one > 0).astype(np.int64)), per_text(np.log10(alone)), per_text(np.log10(p))]
+        words = found.ids[0]
+        measures = [np.diff(found.begin), per_text(automaton.known[0][words].astype(np.int64)), per_text(automaton.arcs[0][words]), per_text(automaton.read(found))]
         return pa.table([asking["others"].chunk(0).flatten(), *map(pa.array, measures)], ["others", *MEASURES])
 
     return walk
