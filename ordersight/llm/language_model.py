@@ -109,13 +109,14 @@ def _ngrams(data: np.ndarray, offsets: np.ndarray) -> Ngrams:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Numbers as one run per byte of their width, which leaves long runs of zeros to compression."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    """The numbers' bytes, lowest of all first, which leaves long runs of zeros, behind their total size and compressed."""
+    runs = values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return len(runs).to_bytes(8, "little") + pa.compress(runs, "zstd", asbytes=True)
 
 
 def _unpack(packed: bytes, kind: type) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(width, -1).T).reshape(-1).view(kind)
+    runs = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(runs, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
 
 
 _MESSAGE = "shard int, block bigint, keys binary, counts binary"
