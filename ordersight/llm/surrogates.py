@@ -1,9 +1,14 @@
 """Replace personal data with keyed surrogates of the same type.
 
-E-mail addresses, phone numbers, card numbers, IP addresses, secrets and names
-after a form of address are found by pattern.  Each is replaced by another value
+E-mail addresses, phone, card, account and social security numbers, IP addresses, secrets
+and names after a form of address are found by pattern.  Each is replaced by another value
 of the same format: digits stay digits, letters keep their case and script, cards
-keep their leading digit and a valid check digit, a first name keeps its gender.
+keep their leading digit and a valid check digit, a first name keeps its gender.  Numbers are
+compared without spaces and punctuation, so spelling makes no difference.  Each part of a name that
+was found once is replaced wherever it stands in the text.
+
+Ordinary numbers are left alone: cards and accounts need a valid check digit, and a phone number begins
+with a plus sign or zero, has brackets, or follows a word that announces it.
 
 The replacement is a keyed permutation of all values of a format.  So the same
 entity gets the same surrogate in every document (coreference), two entities never
@@ -11,7 +16,8 @@ share one (distinctness), and none keeps its own value, without any table of
 entities that would grow with the corpus.  Values that fail the format's check are
 skipped by walking on along the permutation, which keeps it one to one.
 
-Null texts stay null; texts without personal data stay as they are.
+Null texts stay null; texts without personal data stay as they are.  Bytes that are not
+valid UTF-8 become replacement characters.
 """
 
 from __future__ import annotations
@@ -33,6 +39,15 @@ FIRST_NAMES = {
     ("cyrillic", "male"): "Андрей Борис Виктор Иван Кирилл Максим Олег Павел Роман Сергей",
 }
 
+#: Surnames by script.
+SURNAMES = {
+    "latin": "Brown Clark Davis Dubois Fischer Garcia Jansen Johnson Larsen Lopez Miller Moreau Novak Rossi Schneider Smith Taylor Weber Wilson",
+    "cyrillic": "Волков Иванов Кузнецов Лебедев Морозов Новиков Петров Попов Смирнов Соколов",
+}
+
+#: Words that announce a phone number.
+PHONE_WORDS = "tel telephone phone call fax mobile cell telefon handy téléphone teléfono móvil тел телефон"
+
 #: Forms of address that come before a name.
 TITLES = "Mr Mrs Ms Miss Dr Doctor Prof Professor Herr Frau Señor Señora Monsieur Madame Mme Mlle Господин Госпожа Доктор Профессор"
 
@@ -51,8 +66,10 @@ _OCTETS = [range(10), range(10, 100), range(100, 256)]
 _OCTET_PLACE = {str(n): ([*map(str, same_length)], i) for same_length in _OCTETS for i, n in enumerate(same_length)}
 _HEX = "0123456789abcdef"
 _HEX_PLACE = {c: (_HEX, i) for i, c in enumerate(_HEX)}
-_NAMES = {k: v.split() for k, v in FIRST_NAMES.items()}
-_NAME_PLACE = {n: (v, i) for v in _NAMES.values() for i, n in enumerate(v)}
+_NAME_PLACE = {n: (v.split(), i) for v in [*FIRST_NAMES.values(), *SURNAMES.values()] for i, n in enumerate(v.split())}
+_SOUNDS = [s for vowels in ("aeiouy", "аеиоуыэюя") for a in ALPHABETS if vowels[0] in a for s in (vowels, "".join(c for c in a if c not in vowels))]
+#: Vowels for vowels and consonants for consonants, so that a made-up name can be spoken.
+_SOUND_PLACE = _PLACE | {c: (a, i) for s in _SOUNDS for a in (s, s.upper()) for i, c in enumerate(a)}
 
 _CAPITAL = rf"[^\W\d_{''.join(c for c in map(chr, range(0x10000)) if c.islower() and c.isalpha())}]"
 _LETTER = r"[^\W\d_]"
@@ -65,12 +82,16 @@ _PATTERN = re.compile(
     r"|(?P<key>\bAKIA[0-9A-Z]{16}\b)"
     r"|(?i:\b(?:password|passwd|pwd|token|secret|api_?key)\b[\"']?\s*[=:]\s*)[\"']?(?P<secret>[^\s\"']{8,})"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d))"
+    r"|(?P<ipv6>(?<![\w:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:]))"
+    r"|(?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))"
+    r"|(?P<iban>\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)"
     r"|(?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d]|-\d))"
     r"|(?P<phone>(?<![\w+])(?:"
     rf"\+\d(?:{_GAP}?\(?\d\)?){{7,14}}"  # international
     rf"|0[1-9](?:{_GAP}\d\d){{4}}"  # in pairs, as in France
-    r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}"
+    r"|(?:\(\d{2,4}\)[ .-]?|0\d{1,3}[ ./-])\d{3,4}[ .-]?\d{3,4}"
     r")(?![\w]))"
+    rf"|(?i:\b(?:{'|'.join(PHONE_WORDS.split())})\b[.:]{{0,2}} ?)(?P<announced>\d{{2,4}}[ .-]?\d{{3,4}}[ .-]?\d{{3,4}}(?!\w))"
 )
 _TITLED = re.compile(rf"\b{_TITLE}(?: {_TITLE})* (?P<name>(?:{_PARTICLE} )*{_NAME}(?: (?:{_PARTICLE} )*{_NAME})*)")
 #: Every pattern but names and keys needs one of these.
@@ -126,6 +147,37 @@ def _replace(text: str, key: bytes, valid: Callable[[str], bool] = lambda _: Tru
             return found
 
 
+#: Country codes of one or two digits; all others have three.
+_COUNTRY = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+
+
+def _replace_digits(text: str, key: bytes, keep: int, valid: Callable[[str], bool] = lambda _: True) -> str:
+    """Permute all digits but the first ``keep``, whatever stands between them."""
+    at = [i for i, c in enumerate(text) if c in ALPHABETS[0]]
+    digits = "".join(text[i] for i in at)
+    out = list(text)
+    for i, c in zip(at, digits[:keep] + _replace(digits[keep:], key, lambda rest: valid(digits[:keep] + rest)), strict=True):
+        out[i] = c
+    return "".join(out)
+
+
+def _check_digits(country: str, account: str) -> str:
+    """The two digits that make an international account number valid."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in account + country + '00')) % 97:02d}"
+
+
+def valid_iban(text: str) -> bool:
+    text = text.replace(" ", "")
+    return text[2:4] == _check_digits(text[:2], text[4:])
+
+
+def _replace_iban(text: str, key: bytes) -> str:
+    compact = text.replace(" ", "")
+    account = _replace(compact[4:], key)
+    letters = iter(compact[:2] + _check_digits(compact[:2], account) + account)
+    return "".join(c if c == " " else next(letters) for c in text)
+
+
 def luhn(text: str) -> bool:
     """Whether the digits end in a valid check digit."""
     digits = [int(c) for c in text if c.isdigit()][::-1]
@@ -140,45 +192,68 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
         name, _, ending = text.rpartition(".")
         return f"{_replace(name, key)}.{ending}"
     if kind == "card":
-        return text[0] + _replace(text[1:], key, lambda rest: luhn(text[0] + rest) == luhn(text))
+        return _replace_digits(text, key, 1, luhn)
     if kind == "ip":
         return ".".join(octets[i] for octets, i in permute([_OCTET_PLACE[part] for part in text.split(".")], key))
-    if kind == "phone" and text[0] == "+":
-        country = re.match(r"\+\d{1,3}(?=\D)|\+", text)[0]
-        return country + _replace(text[len(country) :], key)
+    if kind == "phone":
+        country = _COUNTRY.match(re.sub(r"\D", "", text)) if text[0] == "+" else None
+        return _replace_digits(text, key, len(country[0]) if country else int(text[0] == "0"))
+    if kind == "iban":
+        return _replace_iban(text, key)
+    if kind == "ipv6":
+        return _replace(text.lower(), key, place=_HEX_PLACE)
     if kind == "key":
         return text[:4] + _replace(text[4:], key)
     if kind == "secret" and set(text) <= set(_HEX):
         return _replace(text, key, place=_HEX_PLACE)
     if kind == "secret":
         return _replace(text, key, lambda other: not set(other) <= set(_HEX))
+    if kind == "name" and text in _NAME_PLACE:
+        names, i = permute([_NAME_PLACE[text]], key)[0]
+        return names[i]
     if kind == "name":
-        *given, last = text.split(" ")
-        out = []
-        for part in given:
-            if part in _NAME_PLACE:
-                names, i = permute([_NAME_PLACE[part]], key)[0]
-                out.append(names[i])
-            else:
-                out.append(part if part in PARTICLES.split() else _replace(part, key, lambda other: other not in _NAME_PLACE))
-        return " ".join([*out, _replace(last, key) if given else _replace(last, key, lambda other: other not in _NAME_PLACE)])
+        return _replace(text, key, lambda other: other not in _NAME_PLACE, _SOUND_PLACE)
     return _replace(text, key)
 
 
+#: What a match of these kinds has to fulfil besides.
+_CHECKS = {"card": luhn, "iban": valid_iban}
+
+
+def _replace_names(text: str, key: bytes) -> tuple[str, int]:
+    """Replace the names behind forms of address, and their parts wherever else they stand."""
+    particles = set(PARTICLES.split())
+    parts = {p for m in _TITLED.finditer(text) for p in m["name"].split(" ")} - particles
+    if not parts:
+        return text, 0
+    alone = sorted((re.escape(p) for p in parts if not p.endswith(".")), key=len, reverse=True)
+    anywhere = re.compile(rf"{_TITLED.pattern}|(?<!\w)(?P<part>{'|'.join(alone) or '(?!)'})(?!\w)")
+
+    def swap(match: re.Match) -> str:
+        name = match["name"] or match["part"]
+        other = " ".join(p if p in particles else surrogate("name", p, key) for p in name.split(" "))
+        return match[0][: len(match[0]) - len(name)] + other
+
+    return anywhere.subn(swap, text)
+
+
 def replace_entities(text: str, key: bytes) -> tuple[str, int]:
     """The text with every entity replaced, and how many there were."""
     found = 0
 
     def swap(match: re.Match) -> str:
         nonlocal found
-        found += 1
         kind = match.lastgroup
+        if kind in _CHECKS and not _CHECKS[kind](match[kind]):
+            return match[0]
+        found += 1
         start, end = match.start(kind) - match.start(), match.end(kind) - match.start()
-        return match[0][:start] + surrogate(kind, match[kind], key) + match[0][end:]
+        return match[0][:start] + surrogate("phone" if kind == "announced" else kind, match[kind], key) + match[0][end:]
 
     if _HINT.search(text) or "AKIA" in text:
         text = _PATTERN.sub(swap, text)
-    return _TITLED.sub(swap, text), found
+    text, names = _replace_names(text, key)
+    return text, found + names
 
 
 def pseudonymise(text: Column | str, key: str) -> Column:
@@ -189,7 +264,7 @@ def pseudonymise(text: Column | str, key: str) -> Column:
     def replaced(column: pa.Array) -> pa.Array:
         parts = []
         for at in range(0, max(len(column), 1), 256):  # few texts at a time as Python strings
-            rows = [(None, 0) if t is None else replace_entities(t, secret) for t in column.slice(at, 256).to_pylist()]
+            rows = [(None, 0) if t is None else replace_entities(t.decode("utf-8", "replace"), secret) for t in column.slice(at, 256).cast(pa.binary()).to_pylist()]
             parts.append(pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64())], ["text", "n_replaced"]))
         return pa.concat_arrays(parts)
 

@@ -5,7 +5,8 @@ weight per term the model learns a small vector per term, whose inner products
 weigh pairs of terms, so that two words can be toxic together that are harmless
 alone.  It is fitted on a bounded sample of labelled documents
 (``SAMPLE_PER_LABEL``); the terms worth learning are chosen by how differently
-the two labels use them, counted by Spark over that sample.
+the two labels use them, counted by Spark over that sample.  Terms that both labels use alike by themselves are
+learned too if they are in a pair that the labels use differently.
 
 A null or empty text has no terms and gets the score of the intercept alone.
 """
@@ -26,6 +27,14 @@ from ordersight.operators.stage import materialize
 SAMPLE_PER_LABEL = 5000
 #: Terms that the model may weigh, at most.
 MODEL_TERMS = 4096
+#: The most used terms, whose pairs are compared.
+PAIR_TERMS = 2048
+#: Least standard score of a pair; higher than for a term, as there are millions of pairs.
+PAIR_CONTRAST = 6.0
+#: Terms that are learned for their pairs alone, at most; those with the strongest ones.
+PAIR_PICKS = 128
+#: Batches that a small training set is gone through for at least.
+LEAST_BATCHES = 2000
 SLOT_BITS = 24
 PREFIXES = (4, 5, 6)
 
@@ -80,8 +89,9 @@ def _fit(slots: np.ndarray, rows: list[np.ndarray], y: np.ndarray, factors: int,
     random = np.random.default_rng(7)
     model = FactorizationMachine(slots, 0.0, np.zeros(len(slots)), random.normal(0, 0.05, (len(slots), factors)))
     seen_w, seen_v, seen_0 = np.full(len(slots), 1e-8), np.full(model.factors.shape, 1e-8), 1e-8
-    for _ in range(epochs):
-        for batch in np.array_split(random.permutation(len(rows)), max(1, len(rows) // 128)):
+    batches = max(1, len(rows) // 128)
+    for _ in range(max(epochs, LEAST_BATCHES // batches)):
+        for batch in np.array_split(random.permutation(len(rows)), batches):
             x = np.zeros((len(batch), len(slots)))
             for i, r in enumerate(batch):
                 x[i, rows[r]] = 1
@@ -98,6 +108,25 @@ def _fit(slots: np.ndarray, rows: list[np.ndarray], y: np.ndarray, factors: int,
     return model
 
 
+def _paired_terms(slots: np.ndarray, rows: list[np.ndarray], y: np.ndarray) -> np.ndarray:
+    """Those of ``slots`` that are in a pair whose members meet more often under one label than their use explains; ``rows`` as in ``_fit``."""
+    shares, beyond = [], []
+    for label in (0, 1):
+        x = np.zeros(((y == label).sum(), len(slots)), np.float32)
+        for i, r in enumerate(np.flatnonzero(y == label)):
+            x[i, rows[r]] = 1
+        shares.append((x.T @ x) / np.float32(len(x)))
+        beyond.append(shares[-1] - np.outer(x.mean(0), x.mean(0)))
+    n0, n1 = (y == 0).sum(), (y == 1).sum()
+    both = (shares[0] * n0 + shares[1] * n1) / (n0 + n1)
+    error = np.sqrt(np.maximum(both * (1 - both), 1e-9) * (1 / n0 + 1 / n1))
+    contrast = np.abs(beyond[1] - beyond[0]) / error
+    np.fill_diagonal(contrast, 0)
+    strongest = contrast.max(0, initial=0)
+    picks = np.argsort(-strongest, kind="stable")[:PAIR_PICKS]
+    return slots[picks[strongest[picks] >= PAIR_CONTRAST]]
+
+
 def train(
     documents: DataFrame, labels: DataFrame, sample_per_label: int = SAMPLE_PER_LABEL, model_terms: int = MODEL_TERMS,
     contrast: float = 4.0, factors: int = 4, epochs: int = 30, step: float = 0.1, decay: float = 1e-5,
@@ -123,11 +152,19 @@ def train(
     used = texts.select("toxic", F.explode("slots").alias("slot")).groupBy("slot").agg(F.sum("toxic").alias("k1"), F.count("*").alias("k"))
     share = F.col("k") / (n0 + n1)
     score = F.abs(F.col("k1") / n1 - (F.col("k") - F.col("k1")) / n0) / F.sqrt(share * (1 - share) * (1 / n0 + 1 / n1))
-    terms = used.filter((F.col("k") < n0 + n1) & (score >= contrast)).orderBy(score.desc(), "slot").limit(model_terms).select("slot")
-    slots = np.sort(np.array([r.slot for r in terms.collect()], np.int64))
-    wanted = F.array(*[F.lit(int(s)) for s in slots]) if len(slots) else F.array().cast("array<int>")
-    rows = texts.select("toxic", F.array_intersect("slots", wanted).alias("slots")).collect()
-    model = _fit(slots, [np.searchsorted(slots, np.array(r.slots, np.int64)) for r in rows], np.array([r.toxic for r in rows], float), factors, epochs, step, decay)
+    used = materialize(used.filter(F.col("k") < n0 + n1).withColumn("score", score))
+    chosen_by = lambda rows: np.sort(np.array([r.slot for r in rows.select("slot").collect()], np.int64))
+    alone = chosen_by(used.filter(F.col("score") >= contrast).orderBy(F.desc("score"), "slot").limit(model_terms))
+    frequent = chosen_by(used.filter(F.col("score") < contrast).orderBy(F.desc("k"), "slot").limit(PAIR_TERMS))
+
+    def uses(slots: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """For each text of the sample, the positions in ``slots`` of its terms, and its label."""
+        wanted = F.array(*[F.lit(int(s)) for s in slots]) if len(slots) else F.array().cast("array<int>")
+        rows = texts.select("toxic", F.array_intersect("slots", wanted).alias("slots")).collect()
+        return [np.searchsorted(slots, np.array(r.slots, np.int64)) for r in rows], np.array([r.toxic for r in rows], float)
+
+    slots = np.union1d(alone, _paired_terms(frequent, *uses(frequent))).astype(np.int64)
+    model = _fit(slots, *uses(slots), factors, epochs, step, decay)
     model.intercept += float(prior - np.log(n1 / n0))
     return model
 
