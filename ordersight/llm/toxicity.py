@@ -108,8 +108,8 @@ def _fit(slots: np.ndarray, rows: list[np.ndarray], y: np.ndarray, factors: int,
     return model
 
 
-def _paired_terms(slots: np.ndarray, rows: list[np.ndarray], y: np.ndarray) -> np.ndarray:
-    """Those of ``slots`` that are in a pair whose members meet more often under one label than their use explains; ``rows`` as in ``_fit``."""
+def _paired_terms(slots: np.ndarray, chosen: np.ndarray, rows: list[np.ndarray], y: np.ndarray) -> np.ndarray:
+    """Those of ``slots``, not ``chosen`` yet, that are in a pair whose members meet more often under one label than their use explains; ``rows`` as in ``_fit``."""
     shares, beyond = [], []
     for label in (0, 1):
         x = np.zeros(((y == label).sum(), len(slots)), np.float32)
@@ -122,7 +122,7 @@ def _paired_terms(slots: np.ndarray, rows: list[np.ndarray], y: np.ndarray) -> n
     error = np.sqrt(np.maximum(both * (1 - both), 1e-9) * (1 / n0 + 1 / n1))
     contrast = np.abs(beyond[1] - beyond[0]) / error
     np.fill_diagonal(contrast, 0)
-    strongest = contrast.max(0, initial=0)
+    strongest = np.where(chosen, 0, contrast.max(0, initial=0))
     picks = np.argsort(-strongest, kind="stable")[:PAIR_PICKS]
     return slots[picks[strongest[picks] >= PAIR_CONTRAST]]
 
@@ -155,7 +155,7 @@ def train(
     used = materialize(used.filter(F.col("k") < n0 + n1).withColumn("score", score))
     chosen_by = lambda rows: np.sort(np.array([r.slot for r in rows.select("slot").collect()], np.int64))
     alone = chosen_by(used.filter(F.col("score") >= contrast).orderBy(F.desc("score"), "slot").limit(model_terms))
-    frequent = chosen_by(used.filter(F.col("score") < contrast).orderBy(F.desc("k"), "slot").limit(PAIR_TERMS))
+    frequent = chosen_by(used.orderBy(F.desc("k"), "slot").limit(PAIR_TERMS))
 
     def uses(slots: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """For each text of the sample, the positions in ``slots`` of its terms, and its label."""
@@ -163,7 +163,7 @@ def train(
         rows = texts.select("toxic", F.array_intersect("slots", wanted).alias("slots")).collect()
         return [np.searchsorted(slots, np.array(r.slots, np.int64)) for r in rows], np.array([r.toxic for r in rows], float)
 
-    slots = np.union1d(alone, _paired_terms(frequent, *uses(frequent))).astype(np.int64)
+    slots = np.union1d(alone, _paired_terms(frequent, np.isin(frequent, alone), *uses(frequent))).astype(np.int64)
     model = _fit(slots, *uses(slots), factors, epochs, step, decay)
     model.intercept += float(prior - np.log(n1 / n0))
     return model
