@@ -1,14 +1,15 @@
 """Find benchmark items inside documents by an exact, prefix-filtered set join.
 
 Each item is cut into windows of ``window`` consecutive words (a shorter item is one
-window).  A window can only occur where all its shingles (runs of a few words) do, so one
-of them, the rarest in the documents, is enough to find every candidate.  A bitmap of
+window).  A window can only occur where all its shingles (runs of a few words) do.  So a
+window with a shingle that no document has is dropped, and of the others one shingle, the
+rarest in the documents, is enough to find every candidate.  A bitmap of
 fixed size tells tasks which shingles are worth sending; those that pass are joined with
 the windows' rarest ones.  A candidate must leave room for the window before and after it
 in the document, and its words must then equal the window's, one by one.
 
 Words are runs of digits, letters and characters beyond ASCII, A-Z in lower case.  Null and
-empty texts have no words; items without words match nothing.  Repeated items all count;
+empty texts have no words; items without words match nothing; invalid bytes count as U+FFFD.  Repeated items all count;
 rows that share a ``doc_id`` are told apart and each gets a result.
 """
 
@@ -140,11 +141,14 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10)
     Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence of a window)
     and ``item_ids`` (the items, sorted as strings; empty if none).
     """
-    shingles = materialize(benchmark.select("item_id", "text").mapInArrow(_cut(window), f"item_id {dict(benchmark.dtypes)['item_id']}, window string, size int, place int, key bigint"))
+    documents = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    shingles = materialize(benchmark.select("item_id", F.make_valid_utf8("text").alias("text")).mapInArrow(_cut(window), f"item_id {dict(benchmark.dtypes)['item_id']}, window string, size int, place int, key bigint"))
     lengths = [r.n for r in shingles.select(F.least("size", F.lit(SHINGLE)).alias("n")).distinct().collect()]
     used = documents.select("text").mapInArrow(_count(_bitmap(shingles), lengths), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
     ranked = shingles.select("window", "size", "place", "key").distinct().join(used, "key")
-    rarest = materialize(ranked.groupBy("window", "size").agg(F.min_by(F.struct("key", "place"), F.struct("n", "key", "place")).alias("r")).select("window", "size", "r.*"))
+    rarest = ranked.groupBy("window", "size").agg(F.min_by(F.struct("key", "place"), F.struct("n", "key", "place")).alias("r"), F.count("*").alias("used"))
+    possible = F.col("used") == F.col("size") - F.least("size", F.lit(SHINGLE)) + 1
+    rarest = materialize(rarest.filter(possible).select("window", "size", "r.*"))
 
     scanned = F.arrow_udf(_find(_bitmap(rarest), lengths, window), _CANDIDATES)("text")
     texts = materialize(documents.select("doc_id", F.monotonically_increasing_id().alias("row"), scanned.alias("s")).select("doc_id", "row", "s.*"))

@@ -4,7 +4,8 @@ The counts come from every labelled document; each task adds up its own before
 anything is shuffled.  The resulting matrix of log-probabilities has a fixed
 number of slots per language, so it can be sent to every task.
 
-Texts that are null or hold no letter have no language (``und``).
+Texts that are null or hold no letter have no language (``und``).  Bytes that are not valid
+UTF-8 count as U+FFFD.
 """
 
 from __future__ import annotations
@@ -78,7 +79,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train(labelled: DataFrame, smoothing: float = 0.5) -> LanguageModel:
     """Learn from the columns ``text`` and ``lang``; rows where either is null teach nothing."""
-    rows = labelled.select("text", "lang").dropna()
+    rows = labelled.select(F.make_valid_utf8("text").alias("text"), F.make_valid_utf8("lang").alias("lang")).dropna()
     counts = rows.mapInArrow(_count, "lang string, slot int, n bigint").groupBy("lang", "slot").agg(F.sum("n").alias("n"))
     table = counts.toArrow()
     names = np.asarray(table["lang"].to_pylist(), dtype=object)
@@ -110,7 +111,7 @@ def has_letters(text: Column | str) -> Column:
     def letters(column: pa.Array) -> pa.Array:
         return pa.array(_letters(column))
 
-    return letters(text)
+    return letters(F.make_valid_utf8(text))
 
 
 def predict(text: Column | str, model: LanguageModel) -> Column:
@@ -129,4 +130,4 @@ def predict(text: Column | str, model: LanguageModel) -> Column:
         names = [model.languages[i] if ok else UNKNOWN for i, ok in zip(best.tolist(), known.tolist(), strict=True)]
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.where(known, share, 0.0))], ["lang_pred", "score"])
 
-    return languages(text)
+    return languages(F.make_valid_utf8(text))

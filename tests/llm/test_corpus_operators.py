@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ordersight.llm import components, decontamination, fingerprints, jobs, language_model, mixing, nearest, repeated_text
+from ordersight.llm import components, decontamination, fingerprints, jobs, language_id, language_model, mixing, nearest, repeated_text
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SCHEMA = "doc_id bigint, text string, source string, score string, n_words string"
@@ -169,6 +169,24 @@ def test_benchmark_windows(spark, documents, texts, nothing):
     assert decontamination.contamination(documents, benchmark.limit(0)).filter("n_hit > 0").count() == 0
 
 
+def test_windows_that_cannot_occur_make_no_candidates(spark):
+    """The documents share the first words of an item whose end stands nowhere."""
+    documents = spark.createDataFrame([(i, f"a b c d e f g h i {i}") for i in range(50)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, "a b c d e f g h i nowhere"), (2, "b c d e f g h i 7")], "item_id bigint, text string")
+    found = decontamination.contamination(documents, benchmark).filter("n_hit > 0").collect()
+    assert [(r.doc_id, r.n_hit, r.item_ids) for r in found] == [(7, 9, ["2"])]
+
+
+def test_invalid_bytes(spark):
+    """Made-up corrupted text: a byte that no UTF-8 text has."""
+    table = spark.sql("SELECT id AS doc_id, CAST(concat(CAST('the cat ' AS BINARY), X'FF', CAST(' and the dog' AS BINARY)) AS STRING) AS text, 'en' AS lang FROM range(3)")
+    model = language_id.train(table)
+    assert {r.l.lang_pred for r in table.select(language_id.predict("text", model).alias("l")).collect()} == {"en"}
+    assert table.filter(language_id.has_letters("text")).count() == 3
+    found = decontamination.contamination(table, table.select(F.col("doc_id").alias("item_id"), "text"))
+    assert {(r.n_words, r.n_hit, len(r.item_ids)) for r in found.collect()} == {(6, 6, 3)}
+
+
 def test_text_likelihood(documents, texts, nothing):
     model = language_model.train(documents.filter("doc_id % 3 != 0"))
     tokens = [[*re.sub("[A-Z]", lambda m: m[0].lower(), t or "").encode().split(), None] for t in texts]
@@ -302,6 +320,28 @@ def test_mix_keeps_to_budget_and_repeats(documents):
     assert len(again)
 
 
+def test_every_block_has_the_target_weights(spark):
+    sizes = {"web": 12000, "books": 3000, "code": 900}
+    rows = [(i, s, "w " * (5 + i % 11)) for s, n in sizes.items() for i in range(n)]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id bigint, source string, text string").repartition(4), max_repeats=3.0, block_words=20_000).toPandas()
+    words = found.pivot_table(index="block", columns="source", values="n_words", aggfunc="sum")
+    assert len(words) > 5 and list(words.index) == list(range(len(words)))
+    assert (abs(words.sum(axis=1) / 20_000 - 1) < 0.15).all()
+    target = words.sum() / words.sum().sum()
+    assert (abs(words.div(words.sum(axis=1), axis=0) - target) < 0.05).all().all()
+    first = found[found.block == 0].sort_values("position").source.tolist()
+    assert sum(a != b for a, b in zip(first, first[1:])) > len(first) / 4
+
+
+def test_mix_tells_rows_without_an_id_apart(spark):
+    rows = [(None, "a", f"one two {i}", 5) for i in range(40)] + [(None, "b", "same words here", 5)] * 10 + [(None, None, None, 5)]
+    table = spark.createDataFrame(rows, "doc_id bigint, source string, text string, mix_pass int").repartition(3)
+    found = mixing.mixed_documents(table, max_repeats=2.0)
+    assert found.columns == ["doc_id", "source", "text", "mix_pass", "mix_block", "mix_position"]
+    uses = Counter((r.source, r.text) for r in found.collect())
+    assert uses == {**{("a", f"one two {i}"): 1 for i in range(40)}, ("b", "same words here"): 20, (None, None): 1}
+
+
 def test_exponent_meets_target_entropy(spark):
     shares = spark.createDataFrame([("a", 0.9), ("b", 0.09), ("c", 0.01)], "source string, share double")
     target = 0.8
