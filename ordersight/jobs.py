@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersight.plans import (
-    association, customers, delivery, distribution, forecast, hotspots, model, month_end, names, profile, reach, retention, revenue, suspects, views,
+    activity, association, customers, delivery, distribution, forecast, hotspots, model, month_end, names, profile, reach, retention, revenue, suspects, views,
 )
 from ordersight.operators.stage import job_dir, materialize, new_output_dir
 from ordersight.sources import clustered, conform, history, ingest, jdbc, layout, load, merge, validate, workbooks
@@ -357,3 +357,10 @@ def shared_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame
     path = f"{new_output_dir(spark, 'daily_customers')}/days"
     reach.write_daily_customers(read_orders(spark, tables_dir), path)
     return reach.shared_customers_by_month(spark, path)
+
+
+def cohort_retention_from_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store which months each customer bought in under a fresh run folder, then report the cohorts from that."""
+    path = f"{new_output_dir(spark, 'customer_activity')}/months"
+    activity.record_activity(read_orders(spark, tables_dir), path)
+    return activity.cohort_retention(spark, path)

@@ -364,6 +364,22 @@ FROM b ORDER BY value_band
 )
 
 
+def retention_rates(cells: DataFrame) -> DataFrame:
+    """``cells`` (``cohort_month``, ``month_number``, ``active_customers``) with each cohort's size and retention rate."""
+    size = F.max(F.when(F.col("month_number") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return (
+        cells.withColumn("cohort_size", size)
+        .select(
+            "cohort_month",
+            "month_number",
+            "active_customers",
+            "cohort_size",
+            percent(F.col("active_customers"), F.col("cohort_size")).alias("retention_rate_pct"),
+        )
+        .orderBy("cohort_month", "month_number")
+    )
+
+
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """Monthly acquisition cohorts and the share of each cohort buying in each later month.
 
@@ -377,19 +393,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     cells = active.groupBy("cohort_month", whole_months_between(F.col("month"), F.col("cohort_month")).alias("month_number")).agg(
         F.count(F.lit(1)).alias("active_customers")
     )
-    by_cohort = Window.partitionBy("cohort_month")
-    size = F.max(F.when(F.col("month_number") == 0, F.col("active_customers"))).over(by_cohort)
-    return (
-        cells.withColumn("cohort_size", size)
-        .select(
-            "cohort_month",
-            "month_number",
-            "active_customers",
-            "cohort_size",
-            percent(F.col("active_customers"), F.col("cohort_size")).alias("retention_rate_pct"),
-        )
-        .orderBy("cohort_month", "month_number")
-    )
+    return retention_rates(cells)
 
 
 COHORT_RETENTION_SQL = f"""
