@@ -118,3 +118,24 @@ def test_stream_ingest_equals_batch_and_resumes(spark, tmp_path):
     assert SI.landed_file_count(spark, loc).first().files == 4
     rerun = SI.keep_order_table(SI.workbook_stream(spark, str(landing)), name, loc, state)
     assert sorted(tuple(r) for r in rerun.collect()) == sorted(tuple(r) for r in batch.collect())
+
+
+def test_catching_up_rebuilds_the_table_a_few_times(spark, tmp_path, monkeypatch):
+    from ordersight.sources import load
+    from ordersight.streaming import ingest as SI
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(9):  # made-up exports of one order each
+        (landing / f"e{i}.xlsx").write_bytes(workbook_bytes(HEADER, [[str(i), "7", "2024-01-01", "Garden", "10.00", "Card", "0"]]))
+    rebuilds, load_orders = [], load.load_orders
+    monkeypatch.setattr(load, "load_orders", lambda *args: rebuilds.append(1) or load_orders(*args))
+    name = f"ws_{uuid.uuid4().hex[:8]}"
+
+    def orders():
+        table = SI.keep_order_table(SI.workbook_stream(spark, str(landing), max_files_per_trigger=1), name, str(tmp_path / name), str(tmp_path / "state"))
+        return sorted(r.order_id for r in table.collect())
+
+    assert orders() == list(range(9))
+    assert len(rebuilds) == 5  # after one, two, four and eight batches, and at the end
+    assert orders() == list(range(9)) and len(rebuilds) == 5
