@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ordersight.functions import measures as M
 from ordersight.functions.sql_text import sql_percent
 from ordersight.operators.selection import whole_number_percentiles
+from ordersight.operators.stage import in_even_parts
 from ordersight.sources.tables import ORDER_COLUMNS
 
 
@@ -33,7 +34,7 @@ DEDUPLICATE_ORDERS_SQL = "SELECT DISTINCT * FROM shop_orders\n"
 
 def duplicate_rows(orders: DataFrame) -> DataFrame:
     """Rows repeating an earlier row in all columns, the row count and the column count."""
-    groups = orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    groups = in_even_parts(orders).groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return groups.agg(F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("total_rows"), F.count(F.lit(1)).alias("_distinct")).select(
         (F.col("total_rows") - F.col("_distinct")).alias("duplicate_rows"), "total_rows", F.lit(len(orders.columns)).alias("total_columns")
     )
