@@ -26,7 +26,7 @@ ORDER_PREVIEW_SQL = "SELECT * FROM shop_orders ORDER BY order_id LIMIT 5\n"
 
 def deduplicate_orders(orders: DataFrame) -> DataFrame:
     """Each distinct row once; a null equals a null, any other difference keeps both rows."""
-    return orders.distinct()
+    return in_even_parts(orders).distinct()
 
 
 DEDUPLICATE_ORDERS_SQL = "SELECT DISTINCT * FROM shop_orders\n"
