@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.operators.stage import materialize
+from ordersight.operators.stage import in_even_parts, materialize
 
 # Orders are counted over the last so many days, to tell fading customers from steady ones.
 RECENT_DAYS = (30, 90, 180, 365)
@@ -60,7 +60,7 @@ def customer_reorder_forecast(orders: DataFrame, days: int = 90) -> DataFrame:
     order is old enough to learn from, every chance is ``UNKNOWN_CHANCE``.
     """
     bought = materialize(
-        orders.distinct()
+        in_even_parts(orders).distinct()
         .groupBy("customer_id", "order_date")
         .agg(F.count(F.lit(1)).alias("_orders"), F.count_if(F.col("delivered") == 0).alias("_failed"), F.sum("order_value").alias("_value"))
     )

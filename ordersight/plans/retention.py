@@ -15,7 +15,7 @@ from ordersight.functions.dates import month_start
 from ordersight.functions.rounding import percent
 from ordersight.functions.sql_text import sql_percent
 from ordersight.operators.ordering import cut_off_values
-from ordersight.operators.stage import materialize
+from ordersight.operators.stage import in_even_parts, materialize
 from ordersight.plans.customers import customer_totals
 
 # Each score is 1 plus the number of these percentiles that a customer reaches.
@@ -148,7 +148,7 @@ def reorder_after_failure(orders: DataFrame, days: int = 90) -> DataFrame:
     customer's first day of orders is told apart from later ones.
     """
     last_judged = F.date_sub(orders.agg(F.max("order_date")).scalar(), days)
-    per_day = orders.distinct().groupBy("customer_id", "order_date").agg(M.delivered_orders().alias("_delivered"), M.failed_orders().alias("_failed"))
+    per_day = in_even_parts(orders).distinct().groupBy("customer_id", "order_date").agg(M.delivered_orders().alias("_delivered"), M.failed_orders().alias("_failed"))
     by_customer = Window.partitionBy("customer_id").orderBy("order_date")
     gap = F.datediff(F.lead("order_date").over(by_customer), "order_date")
     stage = F.when(F.lag("order_date").over(by_customer).isNull(), "New").otherwise("Returning")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordersight.operators.stage import in_even_parts
+
 ALIKE = ("customer_id", "product_category", "order_value")
 
 
@@ -15,7 +17,7 @@ def suspected_double_orders(orders: DataFrame, days: int = 7) -> DataFrame:
     a customer with very many alike orders is dealt over many windows, and each looks back
     far enough.  Copies of a row, which share the order id, count as one order.
     """
-    distinct = orders.select("order_id", "order_date", *ALIKE).distinct()
+    distinct = in_even_parts(orders.select("order_id", "order_date", *ALIKE)).distinct()
     stretch = F.floor(F.unix_date("order_date") / F.lit(4 * (days + 1)))
     shown = distinct.select("*", F.posexplode(F.array(stretch, stretch + 1)).alias("context", "stretch"))
     before = Window.partitionBy(*ALIKE, "stretch").orderBy("order_date", "order_id")

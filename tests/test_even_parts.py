@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from ordersight.operators.stage import in_even_parts
-from ordersight.plans import profile
+from ordersight.plans import profile, retention, suspects
 from ordersight.sources.tables import read_orders
 
 
@@ -29,6 +29,6 @@ def test_one_large_part_becomes_many(spark, odd_dir):
         spark.conf.set(size, before)
 
 
-@pytest.mark.parametrize("told_apart", [profile.duplicate_rows, profile.deduplicate_orders])
+@pytest.mark.parametrize("told_apart", [profile.duplicate_rows, profile.deduplicate_orders, retention.reorder_after_failure, suspects.suspected_double_orders])
 def test_rows_are_told_apart_in_even_parts(spark, odd_dir, told_apart):
     assert _dealt(told_apart(read_orders(spark, odd_dir)))
