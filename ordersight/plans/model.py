@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersight.operators.stage import in_even_parts
+
 # Share of orders (by hash of the order id) held out for evaluation, in tenths.
 HELD_OUT_TENTHS = 2
 MISSING = "(none)"
@@ -53,8 +55,12 @@ def failure_pipeline() -> Pipeline:
 
 def fit_failure_model(orders: DataFrame) -> PipelineModel:
     """Fit on the training share of rows with a 0/1 flag."""
-    traits = order_traits(orders)
-    return failure_pipeline().fit(traits.where(~F.col("held_out") & F.col("label").isNotNull()))
+    traits = order_traits(orders).where(~F.col("held_out") & F.col("label").isNotNull())
+    learned = traits.select("_category", "_payment", "order_month_of_year", "order_weekday", "log_order_value", "label")
+    *encoders, regression = failure_pipeline().getStages()
+    encoded = Pipeline(stages=encoders).fit(learned)
+    # Every iteration reads each part's feature vectors as a whole.
+    return PipelineModel([*encoded.stages, regression.fit(encoded.transform(in_even_parts(learned)))])
 
 
 def score_orders(model: PipelineModel, orders: DataFrame) -> DataFrame:

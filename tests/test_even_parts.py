@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from ordersight.operators.stage import in_even_parts
-from ordersight.plans import profile, retention, suspects
+from ordersight.plans import model, profile, retention, suspects
 from ordersight.sources.tables import read_orders
 
 
@@ -32,3 +32,8 @@ def test_one_large_part_becomes_many(spark, odd_dir):
 @pytest.mark.parametrize("told_apart", [profile.duplicate_rows, profile.deduplicate_orders, retention.reorder_after_failure, suspects.suspected_double_orders])
 def test_rows_are_told_apart_in_even_parts(spark, odd_dir, told_apart):
     assert _dealt(told_apart(read_orders(spark, odd_dir)))
+
+
+def test_failure_model_learns_from_even_parts(spark, small_dir):
+    fitted = model.fit_failure_model(read_orders(spark, small_dir))
+    assert _dealt(fitted.stages[-1].summary.predictions)
