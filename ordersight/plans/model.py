@@ -22,6 +22,8 @@ from ordersight.operators.stage import in_even_parts
 
 # Share of orders (by hash of the order id) held out for evaluation, in tenths.
 HELD_OUT_TENTHS = 2
+# Training rows that a task reads in every iteration, some 75 bytes each once encoded.
+ROWS_PER_PART = 1 << 19
 MISSING = "(none)"
 _CATEGORICAL = ("product_category", "payment_method", "order_month_of_year", "order_weekday")
 
@@ -60,7 +62,7 @@ def fit_failure_model(orders: DataFrame) -> PipelineModel:
     *encoders, regression = failure_pipeline().getStages()
     encoded = Pipeline(stages=encoders).fit(learned)
     # Every iteration reads each part's feature vectors as a whole.
-    return PipelineModel([*encoded.stages, regression.fit(encoded.transform(in_even_parts(learned)))])
+    return PipelineModel([*encoded.stages, regression.fit(encoded.transform(in_even_parts(learned, ROWS_PER_PART)))])
 
 
 def score_orders(model: PipelineModel, orders: DataFrame) -> DataFrame:

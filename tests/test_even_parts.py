@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordersight.operators.stage import in_even_parts
 from ordersight.plans import model, profile, retention, suspects
@@ -34,6 +35,9 @@ def test_rows_are_told_apart_in_even_parts(spark, odd_dir, told_apart):
     assert _dealt(told_apart(read_orders(spark, odd_dir)))
 
 
-def test_failure_model_learns_from_even_parts(spark, small_dir):
+def test_failure_model_learns_from_even_parts(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(model, "ROWS_PER_PART", 500)
     fitted = model.fit_failure_model(read_orders(spark, small_dir))
-    assert _dealt(fitted.stages[-1].summary.predictions)
+    parts = [r["count"] for r in fitted.stages[-1].summary.predictions.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(parts) == 1 + sum(parts) // 500 > 1
+    assert max(parts) < 2 * 500
