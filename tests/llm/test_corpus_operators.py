@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -359,3 +360,15 @@ def test_digests_follow_the_operators(spark, sf_dir):
     assert row.kept_sha256 == hashlib.sha256(text.encode()).hexdigest()
     clean = jobs.benchmark_contamination(spark, sf_dir).filter("not contaminated").first()
     assert clean.items_sha256 == hashlib.sha256(b"").hexdigest() and clean.n_items == 0
+
+
+def test_blocks_of_texts_are_packed_tighter_than_by_default():
+    r = random.Random(9)
+    words = [r.randbytes(r.randint(1, 5)).hex() for _ in range(3000)]
+    texts = [" ".join(r.choices(words, weights=range(3000, 0, -1), k=500)) for _ in range(200)]  # made up
+    others = pa.array([{"doc_id": i} for i in range(len(texts))])
+    batch = pa.RecordBatch.from_arrays([others, pa.array(texts), pa.array([True] * len(texts))], ["others", "text", "learned"])
+    (block,) = language_model._gather([batch])
+    data, offsets = language_model._read(block["texts"], block["sizes"], 0)
+    assert data.tobytes() == "".join(texts).encode() and len(offsets) == len(texts) + 1
+    assert len(block["texts"][0].as_py()) < 0.97 * len(pa.compress(data.tobytes(), "zstd", asbytes=True))
