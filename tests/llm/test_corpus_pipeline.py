@@ -28,6 +28,18 @@ def test_documents_without_any_language_label_are_kept(spark):
     assert sorted((r.doc_id, r.text, r.lang) for r in kept) == [(0, texts[0], None), (1, texts[1], None)]
 
 
+def test_texts_pass_through_python_once_for_their_language(spark, odd_dir):
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
+    plan = corpus_pipeline.keep_known_languages(spark, docs, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_missing_language_labels_are_filled_in(spark):
+    rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, "the dog", None), (4, "die Katze", None), (5, "12 !", "en"), (6, None, "de")]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), "").collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(1, "en"), (2, "de"), (3, "en"), (4, "de")]
+
+
 def test_stages_over_an_empty_table(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
