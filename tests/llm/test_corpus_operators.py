@@ -83,6 +83,21 @@ def _one_batch(key, text):
     return pa.RecordBatch.from_pydict({"text_key": [key], "text": [text]})
 
 
+def test_few_texts_without_repeats_move(spark):
+    texts = spark.range(20_000).select(F.xxhash64("id").alias("text_key"), (F.col("id") % 10 == 0).alias("wanted"))
+    marked = repeated_text._marked(texts, texts.filter("wanted")).groupBy("wanted").agg(F.count("*").alias("n"), F.count_if("marked").alias("marked"))
+    found = {r.wanted: (r.n, r.marked) for r in marked.collect()}
+    assert found[True] == (2000, 2000)
+    assert found[False][0] == 18_000 and found[False][1] < 20
+
+
+def test_moved_texts_are_compressed(spark):
+    texts = ["", None, "ä" * 3000, "the cat and the dog " * 100]
+    packed = spark.createDataFrame([(t,) for t in texts], "text string").select(repeated_text._packed("text").alias("p")).toArrow()["p"]
+    assert [repeated_text._unpacked(p).tobytes().decode() for p in packed] == ["", "", *texts[2:]]
+    assert all(len(p.as_py()) < 100 for p in packed)
+
+
 def test_same_row_twice_is_a_copy(spark):
     rows = spark.createDataFrame([(1, "q" * 10 + "w" * 500)] * 2 + [(2, "short")], "doc_id bigint, text string")
     assert sorted((r.doc_id, r.n_removed) for r in repeated_text.remove_repeated(rows).collect()) == [(1, 510), (1, 510), (2, 0)]
